@@ -24,7 +24,27 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num, F.nullif(den, F.lit(0.0)))
 
 
-def nearest_rank(level: float | str | Decimal, n: Column) -> Column:
+def nearest_rank(level: float | str | Decimal | Column, n: Column) -> Column:
     """1-based nearest rank ceil(level * n), computed in exact decimal arithmetic."""
-    exact = F.lit(Decimal(str(level))).cast("decimal(12,9)")
+    if not isinstance(level, Column):
+        level = F.lit(Decimal(str(level)))
+    exact = level.cast("decimal(12,9)")
     return F.ceil(exact * n.cast("decimal(20,0)")).cast("long")
+
+
+# Means are summed as decimals: the result does not depend on the order in
+# which partial sums meet, so a day's mean is bit-identical wherever it is
+# computed (thresholds are compared with ">=" against the same means).
+_MEAN_TYPE = "decimal(28,10)"
+
+
+def exact_mean(col: Column | str) -> Column:
+    """Mean of the non-NULL values, order-independent; NULL when there are none."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.avg(c.cast(_MEAN_TYPE)).cast("double")
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Sum of the non-NULL values, order-independent; NULL when there are none."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(_MEAN_TYPE)).cast("double")

@@ -106,13 +106,38 @@ def validate(landings: DataFrame, records: DataFrame) -> LoadValidation:
     return LoadValidation(int(row["n"]), missing, nulls)
 
 
-def silver_load_frame(landings: DataFrame, check: bool = True) -> DataFrame:
-    """The Silver load rows as a lazy DataFrame (checks run first when ``check``)."""
+def guard_records(records: DataFrame) -> DataFrame:
+    """Fail the running query at the first record with a NULL critical column.
+
+    An in-plan assertion (no extra pass over the data) for lazily composed
+    downstream queries; the Silver write job runs :func:`validate` instead,
+    which reports the counts before anything is written.
+    """
+    bad = None
+    for c in CRITICAL_COLUMNS:
+        cond = F.col(c).isNull()
+        bad = cond if bad is None else bad | cond
+    message = F.concat(F.lit("NULL critical load column in a record of "), F.col("_source_file"))
+    return records.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+
+
+def silver_load_frame(landings: DataFrame, check: str = "guard") -> DataFrame:
+    """The Silver load rows as a lazy DataFrame.
+
+    ``check``: 'full' runs :func:`validate` first (extra passes, precise errors);
+    'guard' fails the query itself on a non-array content or a critical NULL;
+    'none' trusts the input.
+    """
     require_utc(landings.sparkSession)
-    records = load_records(landings)
-    if check:
+    if check == "full":
+        records = load_records(landings)
         validate(landings, records)
-    return deduplicate(records.drop(*[c for c in records.columns if c.startswith("has_")]))
+        records = records.drop(*[c for c in records.columns if c.startswith("has_")])
+    else:
+        records = typed_records(flat_records(landings, fail_on_non_array=(check == "guard")))
+        if check == "guard":
+            records = guard_records(records)
+    return deduplicate(records)
 
 
 @dataclass
@@ -248,3 +273,11 @@ def partition_slice_load(
     return read_silver_load(spark, target).where(
         (F.col("area_carga") == area) & (F.col("ano") == ano) & (F.col("mes") == mes)
     )
+
+
+def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed load file: path values, parsed stamp, record count and whether it is a JSON array."""
+    from gridwx.sources.load_landings import landing_file_audit as audit
+
+    require_utc(spark)
+    return audit(raw.load_landings(spark, tables_dir))

@@ -44,11 +44,15 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     return winners.select(*schemas.names(schemas.SILVER_WEATHER))
 
 
-def silver_weather_frame(files: DataFrame, state_areas: DataFrame, check: bool = True) -> DataFrame:
-    """Silver weather rows as a lazy DataFrame (fails first when no file is processed or no row remains)."""
+def silver_weather_frame(files: DataFrame, state_areas: DataFrame, check: str = "none") -> DataFrame:
+    """Silver weather rows as a lazy DataFrame.
+
+    ``check='full'`` first fails when no file is processed or no row remains (an
+    extra pass); by default an empty input simply gives an empty table.
+    """
     require_utc(files.sparkSession)
     rows = kept_rows(files, state_areas)
-    if check:
+    if check == "full":
         quality.require_rows(rows, "weather rows after the NULL-key drop (or no processed file)")
     return deduplicate(rows)
 

@@ -81,20 +81,30 @@ def has_key(element: Column, name: str) -> Column:
     return element.rlike('"' + name + r'"\s*:')
 
 
-def with_elements(landings: DataFrame) -> DataFrame:
-    """Adds is_array, n_records and the array's element texts to each landed file."""
+def with_elements(landings: DataFrame, fail_on_non_array: bool = False) -> DataFrame:
+    """Adds is_array, n_records and the array's element texts to each landed file.
+
+    With ``fail_on_non_array`` the running query fails on a content that is not
+    a JSON array; otherwise such a file has no elements.
+    """
     n = F.json_array_length("content")
     split = F.regexp_extract_all("content", F.lit(FLAT_OBJECT), 0)
     parsed = F.from_json("content", "array<string>")
+    if fail_on_non_array:
+        none = F.raise_error(F.concat(F.lit("content is not a JSON array: "), F.col("file_path"))).cast(
+            "array<string>"
+        )
+    else:
+        none = F.array().cast("array<string>")
     elements = (
-        F.when(n.isNull(), F.array().cast("array<string>"))
+        F.when(n.isNull(), none)
         .when(F.size(split) == n, split)
         .otherwise(parsed)
     )
     return landings.withColumn("n_records", n).withColumn("is_array", n.isNotNull()).withColumn("elements", elements)
 
 
-def flat_records(landings: DataFrame, keep_presence: bool = False) -> DataFrame:
+def flat_records(landings: DataFrame, keep_presence: bool = False, fail_on_non_array: bool = False) -> DataFrame:
     """One row per element of every landed array, with lineage and the raw text of each field.
 
     Columns: file_path, modified_at, position (1-based), ingestion_stamp, the ten
@@ -102,7 +112,7 @@ def flat_records(landings: DataFrame, keep_presence: bool = False) -> DataFrame:
     Files whose content is not an array contribute no rows (check them with
     :func:`non_array_files`).
     """
-    exploded = with_elements(landings).select(
+    exploded = with_elements(landings, fail_on_non_array).select(
         "file_path",
         "modified_at",
         segment_value(F.col("file_path"), "ingestion_timestamp").alias("ingestion_stamp"),
