@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridwx.functions.text import strip_ws
+from gridwx.functions.text import strip_cell
 
 # A plain decimal number, optionally signed, with an optional exponent. Spark's
 # cast would also accept '1d', '1f', 'NaN' and 'Infinity', which are not data.
@@ -19,14 +19,21 @@ MISSING_NUMBER = -9999.0
 _INF = float("inf")
 
 
+# Characters a plain decimal may hold. Text with any other character is not a
+# number here; among the rest, the cast rejects what is not a well-formed decimal
+# (so the accepted texts are exactly those matching DECIMAL_PATTERN).
+_DECIMAL_CHARS = "0123456789.+-eE"
+
+
 def _decimal(text: Column) -> Column:
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    plain = (F.length(text) > 0) & (F.translate(text, _DECIMAL_CHARS, "") == "")
+    value = F.when(plain, text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(_INF), value)
 
 
 def finite_double(col: Column) -> Column:
     """Text (or number) to double when it is a finite plain decimal, else NULL."""
-    return _decimal(strip_ws(col.cast("string")))
+    return _decimal(strip_cell(col.cast("string")))
 
 
 def parse_decimal_comma(col: Column) -> Column:
@@ -34,7 +41,7 @@ def parse_decimal_comma(col: Column) -> Column:
 
     '12,5' -> 12.5, ',8' -> 0.8, '1.234,5' -> NULL (two separators), '' -> NULL.
     """
-    return _decimal(F.replace(strip_ws(col), F.lit(","), F.lit(".")))
+    return _decimal(F.replace(strip_cell(col), F.lit(","), F.lit(".")))
 
 
 def _sentinel(text: Column, value: Column) -> Column:
@@ -43,15 +50,17 @@ def _sentinel(text: Column, value: Column) -> Column:
 
 def is_null_cell(col: Column) -> Column:
     """True for a missing cell, a null marker text, or a value numerically equal to -9999."""
-    text = strip_ws(col)
+    text = strip_cell(col)
     return _sentinel(text, _decimal(F.replace(text, F.lit(","), F.lit("."))))
 
 
 def measure(col: Column) -> Column:
-    """A body cell as a measure: NULL for sentinels, else its decimal-comma value."""
-    text = strip_ws(col)
-    value = _decimal(F.replace(text, F.lit(","), F.lit(".")))
-    return F.when(~_sentinel(text, value), value)
+    """A body cell as a measure: NULL for sentinels, else its decimal-comma value.
+
+    The sentinel texts are not decimals, so only the numeric -9999 needs a test.
+    """
+    value = parse_decimal_comma(col)
+    return F.when(value != F.lit(MISSING_NUMBER), value)
 
 
 def coerce_numeric(col: Column) -> Column:

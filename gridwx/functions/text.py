@@ -64,6 +64,19 @@ def fold_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(one_src + dropped), "".join(one_dst), tuple(multi)
 
 
+# The white-space characters of the Latin-1 range, as str.strip() removes them.
+LATIN1_WS = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0"
+
+
+def strip_cell(col: Column) -> Column:
+    """Strip Latin-1 white space from both ends with a character-set trim (no regex).
+
+    Exact for text decoded from Latin-1, such as station-file cells; use
+    :func:`strip_ws` for arbitrary Unicode text.
+    """
+    return F.btrim(col, F.lit(LATIN1_WS))
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (``trim`` removes only spaces)."""
     return F.regexp_replace(col, _STRIP, "")

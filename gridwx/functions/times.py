@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridwx.functions.text import strip_ws
+from gridwx.functions.text import strip_cell, strip_ws
 
 # Path-safe ingestion stamp, such as 2025-02-01T10-00-00Z.
 STAMP_FORMAT = "yyyy-MM-dd'T'HH-mm-ss'Z'"
@@ -40,20 +40,26 @@ def parse_iso_date(col: Column) -> Column:
 
 
 def parse_station_date(col: Column) -> Column:
-    """Station date cell in either accepted layout to a date, else NULL."""
-    text = strip_ws(col)
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in STATION_DATE_FORMATS])
+    """Station date cell in either accepted layout (yyyy/MM/dd or yyyy-MM-dd) to a date, else NULL."""
+    text = strip_cell(col)
+    slash, dash = STATION_DATE_FORMATS
+    return F.when(text.contains("/"), F.try_to_date(text, slash)).otherwise(F.try_to_date(text, dash))
 
 
 def compose_hour_instant(date_cell: Column, hour_cell: Column) -> Column:
     """Date cell plus the first run of four digits of the hour cell, read as HHmm, in UTC.
 
     '2025/01/31' with '2300 UTC' -> 2025-01-31 23:00; '2400 UTC' or '23:00' -> NULL.
+    Built arithmetically from the day number, so it does not depend on the
+    session time zone.
     """
     day = parse_station_date(date_cell)
     hhmm = F.regexp_extract(hour_cell, r"(\d{4})", 1)
-    text = F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), hhmm)
-    return F.when((hhmm != "") & day.isNotNull(), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HHmm")))
+    hh = F.substring(hhmm, 1, 2).cast("int")
+    mm = F.substring(hhmm, 3, 2).cast("int")
+    seconds = F.unix_date(day).cast("long") * 86400 + hh * 3600 + mm * 60
+    valid = (hhmm != "") & day.isNotNull() & (hh < 24) & (mm < 60)
+    return F.when(valid, F.timestamp_seconds(seconds))
 
 
 def year_key(col: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gridwx import schemas
 from gridwx.functions.stats import nearest_rank
-from gridwx.operators.joins import broadcast_if_small
 
 # (threshold column, daily metric, percentile level)
 THRESHOLD_RULES = (
@@ -96,9 +95,12 @@ def approx_thresholds(daily: DataFrame, accuracy: int = APPROX_ACCURACY) -> Data
 
 
 def attach_thresholds(daily: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Each day with its area's thresholds; the threshold table has one row per area
-    and is broadcast behind a size check."""
-    return daily.join(broadcast_if_small(thresholds), "area_carga", "inner")
+    """Each day with its area's thresholds.
+
+    The threshold table has one row per area; adaptive execution measures it at
+    run time and broadcasts it (or keeps a sort-merge join if it is large).
+    """
+    return daily.join(thresholds, "area_carga", "inner")
 
 
 def flags(df: DataFrame) -> DataFrame:
@@ -134,8 +136,36 @@ def level_order(level: Column) -> Column:
 
 
 def score_days(joined_daily: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The scored table: counts, load and weather measures, thresholds, flags, score and level."""
-    scored = flags(attach_thresholds(joined_daily, thresholds))
+    """The scored table from days and a threshold table (one row per area)."""
+    return score_frame(attach_thresholds(joined_daily, thresholds))
+
+
+def with_window_thresholds(daily: DataFrame, mode: str = "exact") -> DataFrame:
+    """Adds each area's five thresholds to its days with window functions (no join).
+
+    Exact mode ranks each metric's non-NULL values within the area (NULLs last)
+    and takes the value at rank ceil(p * n); approx mode evaluates the quantile
+    sketch over the area. All windows share the partitioning by area, so the
+    days are shuffled once; a partition holds one area's days.
+    """
+    area = Window.partitionBy("area_carga")
+    out = daily
+    for name, src, level in THRESHOLD_RULES:
+        if mode == "approx":
+            out = out.withColumn(name, F.percentile_approx(F.col(src), float(level), APPROX_ACCURACY).over(area))
+            continue
+        rank = F.row_number().over(area.orderBy(F.col(src).asc_nulls_last()))
+        out = out.withColumn("_rank_" + name, rank)
+    if mode == "approx":
+        return out
+    for name, src, level in THRESHOLD_RULES:
+        k = nearest_rank(level, F.count(F.col(src)).over(area))
+        out = out.withColumn(name, F.max(F.when(F.col("_rank_" + name) == k, F.col(src))).over(area))
+    return out.drop(*["_rank_" + name for name, _, _ in THRESHOLD_RULES])
+
+
+def score_frame(with_thresholds: DataFrame) -> DataFrame:
+    scored = flags(with_thresholds)
     scored = scored.withColumn("risk_score", score_expr())
     scored = scored.withColumn("nivel_risco", level_expr(F.col("risk_score")))
     return scored.select(*schemas.names(schemas.CRITICAL_DAYS))
@@ -143,10 +173,6 @@ def score_days(joined_daily: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def critical_days(joined_daily: DataFrame, mode: str = "exact") -> DataFrame:
     """Score every joined area-day; ``mode`` is 'exact' (nearest rank) or 'approx'."""
-    if mode == "exact":
-        thresholds = exact_thresholds(joined_daily)
-    elif mode == "approx":
-        thresholds = approx_thresholds(joined_daily)
-    else:
+    if mode not in ("exact", "approx"):
         raise ValueError(f"unknown threshold mode {mode!r}")
-    return score_days(joined_daily, thresholds)
+    return score_frame(with_window_thresholds(joined_daily, mode))

@@ -69,7 +69,7 @@ class GoldPlan:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return scoring.score_days(self.joined, self.thresholds)
+        return scoring.critical_days(self.joined, self.threshold_mode)
 
 
 # ---------------------------------------------------------------- entry points
@@ -174,13 +174,7 @@ def materialize_gold_tables(plan: GoldPlan, location: str, database: str | None
         if attr == "joined":
             frame = rollups.join_daily(stored["daily_load"], stored["daily_weather"])
         elif attr == "scored":
-            joined = stored["joined"]
-            thresholds = (
-                scoring.approx_thresholds(joined)
-                if plan.threshold_mode == "approx"
-                else scoring.exact_thresholds(joined)
-            )
-            frame = scoring.score_days(joined, thresholds)
+            frame = scoring.critical_days(stored["joined"], plan.threshold_mode)
         else:
             frame = getattr(plan, attr)
         table = prefix + name

@@ -16,7 +16,6 @@ from pyspark.sql.utils import AnalysisException
 from gridwx import schemas
 from gridwx.operators import quality, scoring
 from gridwx.operators.dedup import keep_winner, load_winner_order
-from gridwx.operators.joins import broadcast_if_small
 from gridwx.plans.silver_load import CRITICAL_COLUMNS, typed_records
 from gridwx.session import require_utc
 from gridwx.sources.load_landings import flat_records, non_array_files
@@ -48,13 +47,12 @@ def refresh_scored_table(spark: SparkSession, path: str, new_days: DataFrame, mo
     require_utc(spark)
     stored = read_scored(spark, path)
     new = new_days.select(*SCORING_INPUT)
-    areas = broadcast_if_small(new.select("area_carga").distinct())
+    areas = new.select("area_carga").distinct()
     old = stored.join(areas, "area_carga", "left_semi").select(*SCORING_INPUT)
     old = old.join(new.select("area_carga", "data_referencia"), ["area_carga", "data_referencia"], "left_anti")
     days = old.unionByName(new)
-    thresholds = scoring.approx_thresholds(days) if mode == "approx" else scoring.exact_thresholds(days)
-    rescored = scoring.score_days(days, thresholds)
-    touched = broadcast_if_small(rescored.select("ano", "mes").distinct())
+    rescored = scoring.critical_days(days, mode)
+    touched = rescored.select("ano", "mes").distinct()
     kept = stored.join(areas, "area_carga", "left_anti").join(touched, ["ano", "mes"], "left_semi")
     result = checkpointed(rescored.unionByName(kept))
     overwrite_partitions(result, path, schemas.GOLD_PARTITIONS, spread_by=("area_carga",))
@@ -101,7 +99,7 @@ def merge_load_batch(spark: SparkSession, path: str, batch: DataFrame) -> int:
             spread_by=schemas.SILVER_LOAD_KEY,
         )
         return int(counts["n"])
-    touched = broadcast_if_small(records.select(*parts).distinct())
+    touched = records.select(*parts).distinct()
     old = existing.join(touched, parts, "left_semi").withColumn("position", F.lit(None).cast("int"))
     both = old.unionByName(records.select(*schemas.names(schemas.SILVER_LOAD), "position"))
     winners = keep_winner(both, schemas.SILVER_LOAD_KEY, load_winner_order())

@@ -15,15 +15,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_files(files: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread one-row-per-file tables over the cluster before per-file parsing.
+
+    A file table stores many payloads per Parquet row group, so its scan can
+    yield far fewer splits than there are cores. When that happens, the rows
+    are hash-partitioned by path into ``min_partitions`` (default: the
+    session's parallelism) so that each task parses a share of the files; a
+    scan that is already wide enough is left as it is (no shuffle).
+    """
+    target = min_partitions or files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= target:
+        return files
+    return files.repartition(target, "file_path")
+
+
 def load_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(file_path, modified_at, content): one row per landed load payload file."""
-    return read_table(spark, tables_dir, "load_landings").select("file_path", "modified_at", "content")
+    return spread_files(read_table(spark, tables_dir, "load_landings").select("file_path", "modified_at", "content"))
 
 
 def station_files(spark: SparkSession, tables_dir: str, with_content: bool = True) -> DataFrame:
     """(file_path, modified_at, length, content): one row per extracted station file."""
     cols = ["file_path", "modified_at", "length"] + (["content"] if with_content else [])
-    return read_table(spark, tables_dir, "station_files").select(*cols)
+    files = read_table(spark, tables_dir, "station_files").select(*cols)
+    return spread_files(files) if with_content else files
 
 
 def state_areas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from gridwx import schemas
 from gridwx.functions.numbers import is_null_cell, measure, parse_decimal_comma
 from gridwx.functions.paths import file_name, segment_value
 from gridwx.functions.text import fold_text, strip_ws
-from gridwx.functions.times import compose_hour_instant, month_key, year_key
+from gridwx.functions.times import compose_hour_instant, parse_station_date
 from gridwx.operators.joins import broadcast_if_small
 
 # Header rules, tested in order on the folded header text; the first match names
@@ -98,15 +98,15 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
 def mark_latest(files: DataFrame) -> DataFrame:
     """Adds ``in_latest``: the file belongs to its year's newest snapshot.
 
-    The snapshot table has one row per archive year, so it is joined by
-    broadcast (behind a size check) and the file table is not shuffled.
+    The snapshot table has one row per archive year; adaptive execution sees its
+    size at run time and broadcasts it, so the file table is not shuffled.
     """
     latest = latest_snapshot(files).select(
         F.col("ano").alias("_ano"), F.col("latest_stamp").alias("_stamp"), F.lit(True).alias("in_latest")
     )
     idx = file_index(files)
     joined = idx.join(
-        broadcast_if_small(latest),
+        latest,
         (idx["ano"] == latest["_ano"]) & (idx["stamp"] == latest["_stamp"]),
         "left",
     )
@@ -313,6 +313,7 @@ def body_rows(processed: DataFrame) -> DataFrame:
         F.inline("body"),
     )
     instant = instant_of(F.col("cells"))
+    day = F.when(instant.isNotNull(), parse_station_date(_cell(F.col("cells"), "pos_data_medicao")))
     out = exploded.select(
         "area_carga",
         "regiao_inmet",
@@ -323,9 +324,9 @@ def body_rows(processed: DataFrame) -> DataFrame:
         "longitude",
         "altitude_m",
         instant.alias("data_hora_utc"),
-        F.to_date(instant).alias("data_referencia"),
-        year_key(instant).alias("ano"),
-        month_key(instant).alias("mes"),
+        day.alias("data_referencia"),
+        F.year(day).cast("string").alias("ano"),
+        F.lpad(F.month(day).cast("string"), 2, "0").alias("mes"),
         *[measure(_cell(F.col("cells"), "pos_" + m)).alias(m) for m in schemas.WEATHER_MEASURES],
         F.col("file_path").alias("_source_file"),
         F.col("line_no"),
