@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridwx import schemas
 from gridwx.operators import reports, rollups, scoring
-from gridwx.plans.silver_load import silver_load_frame
+from gridwx.plans.silver_load import SILVER_LOAD_SQL, silver_load_frame
 from gridwx.plans.silver_weather import silver_weather_frame
 from gridwx.session import fresh_dir, require_utc
 from gridwx.sources import raw
@@ -194,3 +194,37 @@ def materialize_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the four Gold tables under the shared folder; rows per stored partition."""
     location = fresh_dir(spark, "gold")
     return materialize_gold_tables(GoldPlan(spark, tables_dir), location)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Load-side Gold results stated in SQL over the raw ``load_landings`` table,
+# built on the Silver load SQL; used by the tests to check the Spark jobs.
+
+
+DAILY_LOAD_SQL = (
+    SILVER_LOAD_SQL
+    + """, daily AS (
+  SELECT area_carga, data_referencia, count(*) AS qtd_medicoes,
+         min(referencia_utc) AS primeira_medicao_utc, max(referencia_utc) AS ultima_medicao_utc,
+         avg(carga_global_mwmed::DECIMAL(28,10))::DOUBLE AS carga_media_mwmed,
+         min(carga_global_mwmed) AS carga_minima_mwmed, max(carga_global_mwmed) AS carga_maxima_mwmed,
+         max(carga_global_mwmed) - min(carga_global_mwmed) AS amplitude_carga_mwmed,
+         avg(carga_mmgd_mwmed::DECIMAL(28,10))::DOUBLE AS carga_mmgd_media_mwmed,
+         avg(carga_supervisionada_mwmed::DECIMAL(28,10))::DOUBLE AS carga_supervisionada_media_mwmed,
+         avg(carga_nao_supervisionada_mwmed::DECIMAL(28,10))::DOUBLE AS carga_nao_supervisionada_media_mwmed,
+         strftime(data_referencia, '%Y') AS ano, strftime(data_referencia, '%m') AS mes
+  FROM silver GROUP BY area_carga, data_referencia
+)
+"""
+)
+
+GOLD_DAILY_LOAD_SQL = DAILY_LOAD_SQL + "SELECT * FROM daily"
+
+MONTHLY_LOAD_SUMMARY_SQL = (
+    DAILY_LOAD_SQL
+    + """SELECT area_carga, ano, mes, count(*) AS qtd_dias,
+       avg(carga_media_mwmed) AS media_mensal_mwmed,
+       max(carga_maxima_mwmed) AS maior_pico_mensal_mwmed,
+       avg(amplitude_carga_mwmed) AS amplitude_media_diaria_mwmed
+FROM daily GROUP BY area_carga, ano, mes ORDER BY ano, mes, area_carga"""
+)

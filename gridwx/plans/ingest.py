@@ -37,3 +37,38 @@ def land_load_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_dir(spark, "landing", "load")
     landed = land_payloads(raw.load_landings(spark, tables_dir), target)
     return landed.checkpoint(eager=True)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+PLAN_LOAD_WINDOWS_SQL = """
+WITH r AS (
+  SELECT request_id, upper(trim(area_code)) AS area_code,
+         TRY_CAST(trim(start_date) AS DATE) AS s, TRY_CAST(trim(end_date) AS DATE) AS e
+  FROM load_requests
+), m AS (
+  SELECT request_id, area_code, s, e,
+         unnest(generate_series(date_trunc('month', s), date_trunc('month', e), INTERVAL 1 MONTH)) AS month
+  FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e
+)
+SELECT request_id, area_code, greatest(s, month::DATE) AS window_start,
+       least(e, last_day(month::DATE)) AS window_end
+FROM m
+"""
+
+MISSING_LOAD_WINDOWS_SQL = (
+    "WITH w AS ("
+    + PLAN_LOAD_WINDOWS_SQL
+    + """), f AS (
+  SELECT NULLIF(regexp_extract(file_path, '(?:^|/)area=([^/]*)', 1), '') AS area,
+         TRY_CAST(NULLIF(regexp_extract(file_path, '(?:^|/)dat_inicio=([^/]*)', 1), '') AS DATE) AS d1,
+         TRY_CAST(NULLIF(regexp_extract(file_path, '(?:^|/)dat_fim=([^/]*)', 1), '') AS DATE) AS d2,
+         CASE WHEN regexp_matches(file_path, '(?:^|/)ingestion_timestamp=')
+              THEN regexp_extract(file_path, '(?:^|/)ingestion_timestamp=([^/]*)', 1) END AS stamp
+  FROM load_landings
+)
+SELECT w.request_id, w.area_code, w.window_start, w.window_end,
+       count(f.area) AS n_files, max(f.stamp) AS latest_stamp, count(f.area) = 0 AS missing
+FROM w LEFT JOIN f ON f.area = w.area_code AND f.d1 <= w.window_start AND f.d2 >= w.window_end
+GROUP BY w.request_id, w.area_code, w.window_start, w.window_end"""
+)

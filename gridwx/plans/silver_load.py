@@ -281,3 +281,123 @@ def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     require_utc(spark)
     return audit(raw.load_landings(spark, tables_dir))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated in SQL over the raw table ``load_landings``, used by
+# the tests to check the Spark jobs. Numbers are read from JSON the same way
+# (JSON numbers or numeric strings, finite decimals only).
+
+_NUMBER_SQL = (
+    "CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST(trim({x}) AS DOUBLE) END"
+)
+
+
+def _num(field: str) -> str:
+    return _NUMBER_SQL.format(x=f"json_extract_string(e, '$.{field}')")
+
+
+LOAD_RECORDS_SQL = f"""
+WITH files AS (
+  SELECT file_path, json_extract(content, '$[*]') AS arr,
+         NULLIF(regexp_extract(file_path, '(?:^|/)ingestion_timestamp=([^/]*)', 1), '') AS stamp_txt,
+         regexp_matches(file_path, '(?:^|/)ingestion_timestamp=') AS has_stamp
+  FROM load_landings
+), elems AS (
+  SELECT file_path, CASE WHEN has_stamp THEN coalesce(stamp_txt, '') END AS stamp_txt,
+         unnest(arr) AS e, generate_subscripts(arr, 1) AS position
+  FROM files
+), records AS (
+  SELECT json_extract_string(e, '$.cod_areacarga') AS area_carga,
+         TRY_CAST(trim(json_extract_string(e, '$.dat_referencia')) AS DATE) AS data_referencia,
+         timezone('UTC', TRY_CAST(trim(json_extract_string(e, '$.din_referenciautc')) AS TIMESTAMPTZ)) AS referencia_utc,
+         {_num('val_cargaglobal')} AS carga_global_mwmed,
+         {_num('val_cargaglobalsmmg')} AS carga_global_sem_mmgd_mwmed,
+         {_num('val_cargammgd')} AS carga_mmgd_mwmed,
+         {_num('val_cargaglobalcons')} AS carga_global_consistida_mwmed,
+         {_num('val_consistencia')} AS consistencia_mwmed,
+         {_num('val_cargasupervisionada')} AS carga_supervisionada_mwmed,
+         {_num('val_carganaosupervisionada')} AS carga_nao_supervisionada_mwmed,
+         try_strptime(stamp_txt, '%Y-%m-%dT%H-%M-%SZ') AS data_ingestao_utc,
+         file_path AS _source_file, position
+  FROM elems
+)
+"""
+
+SILVER_LOAD_SQL = (
+    LOAD_RECORDS_SQL
+    + """, silver AS (
+  SELECT area_carga, data_referencia, referencia_utc,
+         strftime(referencia_utc, '%Y') AS ano, strftime(referencia_utc, '%m') AS mes,
+         carga_global_mwmed, carga_global_sem_mmgd_mwmed, carga_mmgd_mwmed, carga_global_consistida_mwmed,
+         consistencia_mwmed, carga_supervisionada_mwmed, carga_nao_supervisionada_mwmed,
+         data_ingestao_utc, _source_file
+  FROM records
+  QUALIFY row_number() OVER (PARTITION BY area_carga, referencia_utc
+                             ORDER BY data_ingestao_utc DESC NULLS FIRST, _source_file DESC, position DESC) = 1
+)
+"""
+)
+
+SILVER_LOAD_ROWS_SQL = SILVER_LOAD_SQL + "SELECT * FROM silver"
+
+LOAD_DEDUP_AUDIT_SQL = (
+    LOAD_RECORDS_SQL
+    + """SELECT count(*) AS rows_before,
+       (SELECT count(*) FROM (SELECT DISTINCT area_carga, referencia_utc FROM records)) AS rows_after,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT area_carga, referencia_utc FROM records)) AS removed
+FROM records"""
+)
+
+LOAD_CRITICAL_NULL_CHECK_SQL = (
+    LOAD_RECORDS_SQL
+    + """SELECT 'area_carga' AS column_name, count(*) FILTER (WHERE area_carga IS NULL) AS null_count FROM records
+UNION ALL SELECT 'data_referencia', count(*) FILTER (WHERE data_referencia IS NULL) FROM records
+UNION ALL SELECT 'referencia_utc', count(*) FILTER (WHERE referencia_utc IS NULL) FROM records
+UNION ALL SELECT 'carga_global_mwmed', count(*) FILTER (WHERE carga_global_mwmed IS NULL) FROM records"""
+)
+
+LOAD_REVISIONS_SQL = (
+    SILVER_LOAD_SQL
+    + """SELECT r.area_carga, r.referencia_utc, count(*) AS n_versions, count(DISTINCT r._source_file) AS n_files,
+       any_value(s._source_file) AS winning_file, min(r.carga_global_mwmed) AS min_load,
+       max(r.carga_global_mwmed) AS max_load,
+       min(r.carga_global_mwmed) IS DISTINCT FROM max(r.carga_global_mwmed) AS changed
+FROM records r JOIN silver s USING (area_carga, referencia_utc)
+GROUP BY r.area_carga, r.referencia_utc
+HAVING count(*) > 1"""
+)
+
+LOAD_COMPONENT_COVERAGE_SQL = (
+    SILVER_LOAD_SQL
+    + """SELECT area_carga, ano, mes, count(*) AS n_rows,
+       count(carga_global_sem_mmgd_mwmed) / count(*) AS share_sem_mmgd,
+       count(carga_mmgd_mwmed) / count(*) AS share_mmgd,
+       count(carga_global_consistida_mwmed) / count(*) AS share_consistida,
+       count(consistencia_mwmed) / count(*) AS share_consistencia,
+       count(carga_supervisionada_mwmed) / count(*) AS share_supervisionada,
+       count(carga_nao_supervisionada_mwmed) / count(*) AS share_nao_supervisionada
+FROM silver GROUP BY area_carga, ano, mes"""
+)
+
+PARTITION_SLICE_LOAD_SQL = (
+    SILVER_LOAD_SQL + "SELECT * FROM silver WHERE area_carga = 'CSE' AND ano = '2025' AND mes = '01'"
+)
+
+LANDING_FILE_AUDIT_SQL = """
+SELECT file_path,
+       NULLIF(regexp_extract(file_path, '(?:^|/)area=([^/]*)', 1), '') AS area,
+       NULLIF(regexp_extract(file_path, '(?:^|/)dat_inicio=([^/]*)', 1), '') AS dat_inicio,
+       NULLIF(regexp_extract(file_path, '(?:^|/)dat_fim=([^/]*)', 1), '') AS dat_fim,
+       CASE WHEN regexp_matches(file_path, '(?:^|/)ingestion_timestamp=')
+            THEN regexp_extract(file_path, '(?:^|/)ingestion_timestamp=([^/]*)', 1) END AS ingestion_stamp,
+       try_strptime(regexp_extract(file_path, '(?:^|/)ingestion_timestamp=([^/]*)', 1), '%Y-%m-%dT%H-%M-%SZ')
+         AS ingestion_utc,
+       json_valid(content) AND json_type(content) = 'ARRAY' AS is_array,
+       CASE WHEN json_valid(content) AND json_type(content) = 'ARRAY' THEN json_array_length(content) END AS n_records,
+       CASE WHEN json_valid(content) AND json_type(content) = 'ARRAY' THEN
+         (SELECT count(DISTINCT x) FROM unnest(json_extract_string(content, '$[*].din_referenciautc')) AS t(x))
+       END AS n_distinct_instants
+FROM load_landings
+"""

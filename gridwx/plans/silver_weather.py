@@ -277,3 +277,21 @@ def partition_slice_weather(
     return read_silver_weather(spark, target).where(
         (F.col("area_carga") == area) & (F.col("uf") == uf) & (F.col("ano") == ano) & (F.col("mes") == mes)
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_WEATHER_SNAPSHOT_SQL = """
+WITH f AS (
+  SELECT NULLIF(regexp_extract(file_path, '(?:^|/)ano=([^/]*)', 1), '') AS ano,
+         CASE WHEN regexp_matches(file_path, '(?:^|/)ingestion_timestamp=')
+              THEN regexp_extract(file_path, '(?:^|/)ingestion_timestamp=([^/]*)', 1) END AS stamp,
+         length
+  FROM station_files
+), s AS (
+  SELECT ano, stamp, count(*) AS n_files, sum(length) AS n_bytes
+  FROM f WHERE ano IS NOT NULL AND stamp IS NOT NULL GROUP BY ano, stamp
+)
+SELECT ano, stamp AS latest_stamp, n_files, n_bytes
+FROM s QUALIFY row_number() OVER (PARTITION BY ano ORDER BY stamp DESC) = 1
+"""

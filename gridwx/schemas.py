@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "double": T.DoubleType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "boolean": T.BooleanType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
     fields = []
     for item in spec.split(","):
         name, kind = item.split()
-        fields.append(T.StructField(name, T._parse_datatype_string(kind), True))
+        fields.append(T.StructField(name, _TYPES[kind], True))
     return T.StructType(fields)
 
 
