@@ -153,3 +153,44 @@ def members_as_station_files(members: DataFrame, prefix: str = "weather") -> Dat
         F.col("n_bytes").alias("length"),
         "content",
     )
+
+
+KEPT_ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("ano", T.StringType()),
+        T.StructField("ingestion_timestamp", T.StringType()),
+        T.StructField("archive_path", T.StringType()),
+        T.StructField("n_bytes", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
+def land_archives(archives: DataFrame, target: str) -> DataFrame:
+    """Keep each fetched archive (ano, ingestion_timestamp, url, content) as
+    ``ano=<year>/ingestion_timestamp=<stamp>/<name>`` below ``target``; earlier ingestions stay."""
+    root = target.rstrip("/")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = _filesystem(root)
+        for pdf in batches:
+            paths = []
+            for ano, stamp, url, content in zip(pdf["ano"], pdf["ingestion_timestamp"], pdf["url"], pdf["content"]):
+                name = url.rstrip("/").rsplit("/", 1)[-1] or f"{ano}.zip"
+                rel = f"ano={ano}/ingestion_timestamp={stamp}/{name}"
+                path = base.rstrip("/") + "/" + rel
+                fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                with fs.open_output_stream(path) as out:
+                    out.write(bytes(content))
+                paths.append(rel)
+            yield pd.DataFrame(
+                {
+                    "ano": pdf["ano"],
+                    "ingestion_timestamp": pdf["ingestion_timestamp"],
+                    "archive_path": paths,
+                    "n_bytes": pdf["n_bytes"],
+                    "content": pdf["content"],
+                }
+            )
+
+    return archives.select("ano", "ingestion_timestamp", "url", "n_bytes", "content").mapInPandas(write, KEPT_ARCHIVE_SCHEMA)
