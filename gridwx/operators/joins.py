@@ -18,3 +18,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Largest lookup table (in rows) turned into a literal map expression.
+LOOKUP_MAX_ROWS = 10_000
+
+
+def lookup_map(df: DataFrame, key: str, value: str, max_rows: int = LOOKUP_MAX_ROWS):
+    """A literal map column from a small two-column table, or None when it has more than ``max_rows`` rows.
+
+    A map lookup instead of a join keeps the planner from inferring filters on
+    the probe side (which it would evaluate below, and again above, any
+    expensive projection). The table is read with a bounded ``limit``; repeated
+    keys keep the greatest value.
+    """
+    rows = df.select(key, value).where(F.col(key).isNotNull()).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    merged: dict = {}
+    for k, v in rows:
+        if k not in merged or (v is not None and (merged[k] is None or v > merged[k])):
+            merged[k] = v
+    if not merged:
+        return F.create_map().cast("map<string,string>")
+    pairs = []
+    for k in sorted(merged):
+        pairs += [F.lit(k), F.lit(merged[k])]
+    return F.create_map(*pairs)

@@ -111,14 +111,19 @@ def guard_records(records: DataFrame) -> DataFrame:
 
     An in-plan assertion (no extra pass over the data) for lazily composed
     downstream queries; the Silver write job runs :func:`validate` instead,
-    which reports the counts before anything is written.
+    which reports the counts before anything is written. The assertion sits in
+    the projection of a key column, which every consumer reads (deduplication
+    partitions by it), rather than in a filter that the planner would evaluate
+    apart from the projection. The key chosen is the instant, on which no
+    filter is ever inferred.
     """
     bad = None
     for c in CRITICAL_COLUMNS:
         cond = F.col(c).isNull()
         bad = cond if bad is None else bad | cond
     message = F.concat(F.lit("NULL critical load column in a record of "), F.col("_source_file"))
-    return records.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    guarded = F.when(bad, F.raise_error(message).cast("timestamp")).otherwise(F.col("referencia_utc"))
+    return records.withColumn("referencia_utc", guarded)
 
 
 def silver_load_frame(landings: DataFrame, check: str = "guard") -> DataFrame:

@@ -26,7 +26,10 @@ from gridwx.sources import raw
 from gridwx.sources import station_files as sf
 from gridwx.sources.tables import read_typed, write_partitioned
 
-NULL_KEYS = ("uf", "codigo_estacao", "data_hora_utc")
+# Rows need a state, a station code and an instant. A processed file always has a
+# known (non-NULL) state; files without a station code are left out when their
+# bodies are exploded, so only the instant is tested row by row.
+ROW_KEYS = ("data_hora_utc",)
 
 
 def processed_files(files: DataFrame, state_areas: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ def processed_files(files: DataFrame, state_areas: DataFrame) -> DataFrame:
 
 def kept_rows(files: DataFrame, state_areas: DataFrame) -> DataFrame:
     """Typed readings of the processed files after the NULL-key drop, before deduplication."""
-    rows = sf.body_rows(processed_files(files, state_areas))
-    return quality.drop_null_keys(rows, NULL_KEYS)
+    rows = sf.body_rows(sf.classified_files(files, state_areas), with_station_code_only=True)
+    return quality.drop_null_keys(rows, ROW_KEYS)
 
 
 def deduplicate(rows: DataFrame) -> DataFrame:
@@ -79,8 +82,7 @@ def build_silver_weather(files: DataFrame, state_areas: DataFrame, target: str)
             (r.file_path, r.status)
             for r in classified.where(F.col("status") != "processed").select("file_path", "status").collect()
         ]
-        processed = classified.where(F.col("status") == "processed")
-        counts = sf.file_row_counts(processed).agg(
+        counts = sf.file_row_counts(classified).where(F.col("status") == "processed").agg(
             F.count(F.lit(1)).alias("files"),
             F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"),
             F.coalesce(F.sum("rows_kept"), F.lit(0)).alias("kept"),
@@ -89,7 +91,7 @@ def build_silver_weather(files: DataFrame, state_areas: DataFrame, target: str)
             raise quality.DataQualityError("no station file was processed")
         if not counts["kept"]:
             raise quality.DataQualityError("no weather row remains after the NULL-key drop")
-        rows = quality.drop_null_keys(sf.body_rows(processed), NULL_KEYS)
+        rows = quality.drop_null_keys(sf.body_rows(classified, with_station_code_only=True), ROW_KEYS)
         silver = deduplicate(rows)
         write_partitioned(
             silver, target, schemas.SILVER_WEATHER_PARTITIONS, spread_by=("codigo_estacao",)
@@ -149,23 +151,14 @@ def station_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _audit(classified: DataFrame) -> DataFrame:
-    counts = sf.file_row_counts(classified.where(F.col("status") == "processed"))
-    counted = classified.select("file_path", "status").join(counts, "file_path", "left")
-    processed = F.col("status") == "processed"
-    return counted.select(
-        "file_path",
-        "status",
-        F.when(processed, F.col("body_lines")).cast("long").alias("body_lines"),
-        F.when(processed, F.col("rows_kept")).cast("long").alias("rows_kept"),
-    )
+    return sf.file_row_counts(classified).select("file_path", "status", "body_lines", "rows_kept")
 
 
 def weather_null_key_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per processed file with dropped rows: rows with no station code, no instant, or either."""
-    processed = processed_files(*_inputs(spark, tables_dir))
-    counts = sf.file_row_counts(processed)
-    return counts.where(F.col("dropped") > 0).select(
-        "file_path", F.col("null_station").cast("long"), F.col("null_instant").cast("long"), F.col("dropped").cast("long")
+    counts = sf.file_row_counts(sf.classified_files(*_inputs(spark, tables_dir)))
+    return counts.where((F.col("status") == "processed") & (F.col("dropped") > 0)).select(
+        "file_path", "null_station", "null_instant", "dropped"
     )
 
 

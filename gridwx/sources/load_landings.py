@@ -62,9 +62,8 @@ def _token(element: Column, name: str) -> Column:
     return F.try_element_at(F.regexp_extract_all(element, F.lit(pattern), 1), F.lit(-1))
 
 
-def field_text(element: Column, name: str) -> Column:
-    """Text of a field: a string's unescaped value, a number's literal, NULL for null or absent."""
-    tok = _token(element, name)
+def decode_token(tok: Column) -> Column:
+    """Text of a raw JSON token: a string's unescaped value, a number's literal, NULL for null."""
     quoted = tok.startswith('"')
     plain = F.substring(tok, F.lit(2), F.length(tok) - 2)
     unescaped = F.from_json(F.concat(F.lit("["), tok, F.lit("]")), "array<string>").getItem(0)
@@ -76,6 +75,11 @@ def field_text(element: Column, name: str) -> Column:
     )
 
 
+def field_text(element: Column, name: str) -> Column:
+    """Text of a field of a flat object: a string's unescaped value, a number's literal, NULL for null or absent."""
+    return decode_token(_token(element, name))
+
+
 def has_key(element: Column, name: str) -> Column:
     """The flat object carries ``name`` as a key (a JSON null value counts as present)."""
     return element.rlike('"' + name + r'"\s*:')
@@ -110,23 +114,38 @@ def flat_records(landings: DataFrame, keep_presence: bool = False, fail_on_non_a
     Columns: file_path, modified_at, position (1-based), ingestion_stamp, the ten
     fields; with ``keep_presence``, also ``has_<field>`` flags for the required fields.
     Files whose content is not an array contribute no rows (check them with
-    :func:`non_array_files`).
+    :func:`non_array_files`), or fail the query with ``fail_on_non_array``.
+
+    The fields are extracted inside the array, before it is exploded, so they
+    leave the generator as plain columns: a filter that the planner infers on
+    them later (such as a join key's not-NULL test) does not repeat the
+    extraction. Each token is extracted once, then decoded.
     """
+    presence = REQUIRED_FIELDS if keep_presence else ()
+
+    def tokens(e: Column, i: Column) -> Column:
+        return F.struct(
+            (i + 1).alias("position"),
+            *[_token(e, name).alias(name) for name in LOAD_FIELDS],
+            *[has_key(e, name).alias("has_" + name) for name in presence],
+        )
+
+    def decoded(t: Column) -> Column:
+        return F.struct(
+            t["position"].alias("position"),
+            *[decode_token(t[name]).alias(name) for name in LOAD_FIELDS],
+            *[t["has_" + name].alias("has_" + name) for name in presence],
+        )
+
+    records = F.transform(F.transform("elements", tokens), decoded)
     exploded = with_elements(landings, fail_on_non_array).select(
         "file_path",
         "modified_at",
         segment_value(F.col("file_path"), "ingestion_timestamp").alias("ingestion_stamp"),
-        F.posexplode("elements").alias("pos", "element"),
-    )
-    cols = [
-        "file_path",
-        "modified_at",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        "ingestion_stamp",
-    ]
-    cols += [field_text(F.col("element"), name).alias(name) for name in LOAD_FIELDS]
-    if keep_presence:
-        cols += [has_key(F.col("element"), name).alias("has_" + name) for name in REQUIRED_FIELDS]
+        F.inline_outer(records),
+    ).where(F.col("position").isNotNull())
+    cols = ["file_path", "modified_at", F.col("position").cast("int").alias("position"), "ingestion_stamp"]
+    cols += list(LOAD_FIELDS) + ["has_" + name for name in presence]
     return exploded.select(*cols)
 
 

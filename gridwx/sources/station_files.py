@@ -19,7 +19,7 @@ from gridwx.functions.numbers import is_null_cell, measure, parse_decimal_comma
 from gridwx.functions.paths import file_name, segment_value
 from gridwx.functions.text import fold_text, strip_ws
 from gridwx.functions.times import compose_hour_instant, parse_station_date
-from gridwx.operators.joins import broadcast_if_small
+from gridwx.operators.joins import broadcast_if_small, lookup_map
 
 # Header rules, tested in order on the folded header text; the first match names
 # the column. (column, test, texts): "equals" the text, "contains" every text,
@@ -98,18 +98,19 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
 def mark_latest(files: DataFrame) -> DataFrame:
     """Adds ``in_latest``: the file belongs to its year's newest snapshot.
 
-    The snapshot table has one row per archive year; adaptive execution sees its
-    size at run time and broadcasts it, so the file table is not shuffled.
+    The snapshot table has one row per archive year; it is applied as a
+    literal year-to-stamp map (size-checked), or joined when unexpectedly large.
     """
-    latest = latest_snapshot(files).select(
-        F.col("ano").alias("_ano"), F.col("latest_stamp").alias("_stamp"), F.lit(True).alias("in_latest")
-    )
+    latest = latest_snapshot(files)
     idx = file_index(files)
-    joined = idx.join(
-        latest,
-        (idx["ano"] == latest["_ano"]) & (idx["stamp"] == latest["_stamp"]),
-        "left",
+    mapping = lookup_map(latest, "ano", "latest_stamp")
+    if mapping is not None:
+        flag = F.coalesce(F.element_at(mapping, F.col("ano")) == F.col("stamp"), F.lit(False))
+        return idx.withColumn("in_latest", flag)
+    marks = latest.select(
+        F.col("ano").alias("_ano"), F.col("latest_stamp").alias("_stamp"), F.lit(True).alias("in_latest")
     )
+    joined = idx.join(marks, (idx["ano"] == marks["_ano"]) & (idx["stamp"] == marks["_stamp"]), "left")
     return joined.drop("_ano", "_stamp").withColumn("in_latest", F.coalesce(F.col("in_latest"), F.lit(False)))
 
 
@@ -263,8 +264,13 @@ def resolved_files(files: DataFrame) -> DataFrame:
 def attach_states(files: DataFrame, state_areas: DataFrame) -> DataFrame:
     """Adds area_carga and ``known_state`` from the state map; the state code must match exactly.
 
-    The map has one row per state, so it is broadcast behind a size check.
+    The map has one row per state and is applied as a literal lookup (size
+    checked); a larger map is joined by broadcast behind the same check.
     """
+    mapping = lookup_map(state_areas, "state_code", "area_code")
+    if mapping is not None:
+        known = F.coalesce(F.map_contains_key(mapping, F.col("uf")), F.lit(False))
+        return files.withColumn("area_carga", F.element_at(mapping, F.col("uf"))).withColumn("known_state", known)
     dim = state_areas.select(
         F.col("state_code").alias("_state"), F.col("area_code").alias("area_carga"), F.lit(True).alias("known_state")
     ).dropDuplicates(["_state"])
@@ -300,18 +306,25 @@ def instant_of(cells: Column) -> Column:
     return compose_hour_instant(_cell(cells, "pos_data_medicao"), _cell(cells, "pos_hora_utc"))
 
 
-def body_rows(processed: DataFrame) -> DataFrame:
-    """One row per body line of the processed files, typed, before any drop.
+def body_rows(files: DataFrame, with_station_code_only: bool = False) -> DataFrame:
+    """One row per body line of the processed files among ``files`` (classified), typed.
 
-    Columns: the Silver weather columns plus ``line_no``.
+    Columns: the Silver weather columns plus ``line_no``. With
+    ``with_station_code_only``, files without a station code contribute no rows
+    (the NULL-station drop). File-level conditions select the bodies to explode
+    instead of filtering rows: a row filter on a file attribute would be pushed
+    below the per-file parsing and evaluate it a second time.
     """
-    exploded = processed.select(
+    processed = F.col("status") == "processed"
+    if with_station_code_only:
+        processed = processed & F.col("codigo_estacao").isNotNull()
+    exploded = files.select(
         "file_path",
         "area_carga",
         *STATION_ATTRIBUTES,
         *["pos_" + c for c in MAPPED_COLUMNS],
-        F.inline("body"),
-    )
+        F.inline_outer(F.when(processed, F.col("body"))),
+    ).where(F.col("line_no").isNotNull())
     instant = instant_of(F.col("cells"))
     day = F.when(instant.isNotNull(), parse_station_date(_cell(F.col("cells"), "pos_data_medicao")))
     out = exploded.select(
@@ -334,26 +347,35 @@ def body_rows(processed: DataFrame) -> DataFrame:
     return out
 
 
-def file_row_counts(processed: DataFrame) -> DataFrame:
-    """Per processed file: body lines, rows with no station code, rows with no readable
-    instant, rows dropped for either, and rows kept.
+def file_row_counts(files: DataFrame) -> DataFrame:
+    """Per file of ``files`` (classified): status, and for processed files the body lines, rows
+    with no station code, rows with no readable instant, rows dropped for either, and rows kept
+    (NULL for other files).
 
-    Counted on the exploded rows; a file's rows stay in the task that read it, so
-    partial aggregation sends one row per file to the shuffle. Files without body
-    lines are added back with zero counts.
+    One pass: every file's body is exploded (an empty or unprocessed body keeps
+    one placeholder row), and the rows are counted per file. A file's rows stay
+    in the task that read it, so partial aggregation sends one row per file to
+    the shuffle.
     """
-    rows = body_rows(processed)
-    counts = rows.groupBy("_source_file").agg(
-        F.count(F.lit(1)).alias("body_lines"),
-        F.count_if(F.col("codigo_estacao").isNull()).alias("null_station"),
-        F.count_if(F.col("data_hora_utc").isNull()).alias("null_instant"),
-        F.count_if(F.col("codigo_estacao").isNull() | F.col("data_hora_utc").isNull()).alias("dropped"),
+    processed = F.col("status") == "processed"
+    exploded = files.select(
+        "file_path",
+        "status",
+        "codigo_estacao",
+        *["pos_" + c for c in MAPPED_COLUMNS],
+        F.inline_outer(F.when(processed, F.coalesce(F.col("body"), F.array()))),
+    )
+    line = F.col("line_no").isNotNull()
+    no_station = line & F.col("codigo_estacao").isNull()
+    no_instant = line & instant_of(F.col("cells")).isNull()
+    counts = exploded.groupBy("file_path", "status").agg(
+        F.count_if(line).alias("body_lines"),
+        F.count_if(no_station).alias("null_station"),
+        F.count_if(no_instant).alias("null_instant"),
+        F.count_if(no_station | no_instant).alias("dropped"),
     )
-    files = processed.select(F.col("file_path").alias("_source_file"))
-    joined = files.join(counts, "_source_file", "left")
-    zero = F.lit(0).cast("long")
     cols = ["body_lines", "null_station", "null_instant", "dropped"]
-    out = joined.select(
-        F.col("_source_file").alias("file_path"), *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in cols]
+    out = counts.select(
+        "file_path", "status", *[F.when(processed, F.col(c)).cast("long").alias(c) for c in cols]
     )
     return out.withColumn("rows_kept", F.col("body_lines") - F.col("dropped"))
