@@ -228,3 +228,20 @@ MONTHLY_LOAD_SUMMARY_SQL = (
        avg(amplitude_carga_mwmed) AS amplitude_media_diaria_mwmed
 FROM daily GROUP BY area_carga, ano, mes ORDER BY ano, mes, area_carga"""
 )
+
+
+# Half-hourly load readings expected in one publisher day.
+READINGS_PER_DAY = 48
+
+
+def load_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area and publisher day: readings held, readings expected, and whether the day is complete."""
+    daily = GoldPlan(spark, tables_dir).daily_load
+    return daily.select(
+        "area_carga",
+        "data_referencia",
+        "qtd_medicoes",
+        F.lit(READINGS_PER_DAY).cast("long").alias("qtd_esperada"),
+        (F.lit(READINGS_PER_DAY) - F.col("qtd_medicoes")).cast("long").alias("qtd_faltante"),
+        (F.col("qtd_medicoes") >= READINGS_PER_DAY).alias("completo"),
+    )

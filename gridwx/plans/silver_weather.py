@@ -288,3 +288,36 @@ WITH f AS (
 SELECT ano, stamp AS latest_stamp, n_files, n_bytes
 FROM s QUALIFY row_number() OVER (PARTITION BY ano ORDER BY stamp DESC) = 1
 """
+
+
+def outage_runs(silver: DataFrame, min_hours: int = 1) -> DataFrame:
+    """Runs of consecutive hours without an air temperature, per station (gaps and islands).
+
+    Each station's hours with a temperature are ordered; the hours strictly
+    between two consecutive ones form an outage when there are at least
+    ``min_hours`` of them. Windows are partitioned by station, so a partition
+    holds one station's hours (one row per hour of its span).
+    """
+    from pyspark.sql import Window
+
+    present = silver.where(F.col("temperatura_ar_c").isNotNull()).select("codigo_estacao", "area_carga", "data_hora_utc")
+    w = Window.partitionBy("codigo_estacao").orderBy("data_hora_utc")
+    nxt = present.withColumn("_next", F.lead("data_hora_utc").over(w))
+    gap = ((F.unix_seconds("_next") - F.unix_seconds("data_hora_utc")) / 3600 - 1).cast("long")
+    return (
+        nxt.where(F.col("_next").isNotNull())
+        .withColumn("missing_hours", gap)
+        .where(F.col("missing_hours") >= min_hours)
+        .select(
+            "codigo_estacao",
+            "area_carga",
+            (F.col("data_hora_utc") + F.expr("INTERVAL 1 HOUR")).alias("outage_start"),
+            (F.col("_next") - F.expr("INTERVAL 1 HOUR")).alias("outage_end"),
+            "missing_hours",
+        )
+    )
+
+
+def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outage runs of every station in the Silver weather table."""
+    return outage_runs(silver_weather_frame(*_inputs(spark, tables_dir)))

@@ -1,4 +1,4 @@
-"""Table contracts: column names and types of the Silver and Gold tables."""
+"""Table schemas: column names and types of the Silver and Gold tables."""
 
 from __future__ import annotations
 

@@ -81,7 +81,7 @@ def materialize_table(
 
 
 def scan_table(spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """A stored table by name, columns in contract order when a schema is given."""
+    """A stored table by name, columns in declared order when a schema is given."""
     df = spark.table(name)
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -92,3 +92,20 @@ def test_area_reports_match_pandas(spark, sf001):
     levels = [lvl for lvl in ("BAIXO", "MEDIO", "ALTO") if (days.nivel_risco == lvl).any()]
     assert [f for f in facets if f[0] == "level"] == [("level", None, lvl, i + 1) for i, lvl in enumerate(levels)]
     scored.unpersist()
+
+
+def test_outage_runs(spark):
+    import datetime as dt
+
+    from gridwx.plans.silver_weather import outage_runs
+
+    base = dt.datetime(2025, 1, 1)
+    temps = {0: 20.0, 1: 21.0, 2: None, 3: None, 4: 22.0, 8: 23.0, 9: 24.0}
+    rows = [("X1", "S", base + dt.timedelta(hours=h), t) for h, t in temps.items()]
+    df = spark.createDataFrame(rows, "codigo_estacao string, area_carga string, data_hora_utc timestamp, temperatura_ar_c double")
+    got = sorted((r["outage_start"], r["outage_end"], r["missing_hours"]) for r in outage_runs(df).collect())
+    def h(n):
+        return base + dt.timedelta(hours=n)
+
+    assert got == [(h(2), h(3), 2), (h(5), h(7), 3)]
+    assert [r["missing_hours"] for r in outage_runs(df, min_hours=3).collect()] == [3]
