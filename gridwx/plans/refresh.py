@@ -29,7 +29,7 @@ SCORING_INPUT = tuple(
 
 def store_scored(scored: DataFrame, path: str) -> None:
     """Write a scored table partitioned by ano, mes, replacing it."""
-    write_partitioned(scored, path, schemas.GOLD_PARTITIONS, spread_by=("area_carga",))
+    write_partitioned(scored, path, schemas.GOLD_PARTITIONS)
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +55,7 @@ def refresh_scored_table(spark: SparkSession, path: str, new_days: DataFrame, mo
     touched = rescored.select("ano", "mes").distinct()
     kept = stored.join(areas, "area_carga", "left_anti").join(touched, ["ano", "mes"], "left_semi")
     result = checkpointed(rescored.unionByName(kept))
-    overwrite_partitions(result, path, schemas.GOLD_PARTITIONS, spread_by=("area_carga",))
+    overwrite_partitions(result, path, schemas.GOLD_PARTITIONS)
     return read_scored(spark, path)
 
 
@@ -96,7 +96,6 @@ def merge_load_batch(spark: SparkSession, path: str, batch: DataFrame) -> int:
             winners.select(*schemas.names(schemas.SILVER_LOAD)),
             path,
             schemas.SILVER_LOAD_PARTITIONS,
-            spread_by=schemas.SILVER_LOAD_KEY,
         )
         return int(counts["n"])
     touched = records.select(*parts).distinct()
@@ -104,5 +103,5 @@ def merge_load_batch(spark: SparkSession, path: str, batch: DataFrame) -> int:
     both = old.unionByName(records.select(*schemas.names(schemas.SILVER_LOAD), "position"))
     winners = keep_winner(both, schemas.SILVER_LOAD_KEY, load_winner_order())
     result = checkpointed(winners.select(*schemas.names(schemas.SILVER_LOAD)))
-    overwrite_partitions(result, path, schemas.SILVER_LOAD_PARTITIONS, spread_by=schemas.SILVER_LOAD_KEY)
+    overwrite_partitions(result, path, schemas.SILVER_LOAD_PARTITIONS)
     return int(counts["n"])

@@ -169,7 +169,7 @@ def build_silver_load(landings: DataFrame, target: str) -> SilverLoadResult:
         checked = validate(landings, records)
         clean = records.drop(*[c for c in records.columns if c.startswith("has_")])
         silver = deduplicate(clean)
-        write_partitioned(silver, target, schemas.SILVER_LOAD_PARTITIONS, spread_by=schemas.SILVER_LOAD_KEY)
+        write_partitioned(silver, target, schemas.SILVER_LOAD_PARTITIONS)
         rows_after = landings.sparkSession.read.parquet(target).count()
     finally:
         records.unpersist()

@@ -94,7 +94,7 @@ def build_silver_weather(files: DataFrame, state_areas: DataFrame, target: str)
         rows = quality.drop_null_keys(sf.body_rows(classified, with_station_code_only=True), ROW_KEYS)
         silver = deduplicate(rows)
         write_partitioned(
-            silver, target, schemas.SILVER_WEATHER_PARTITIONS, spread_by=("codigo_estacao",)
+            silver, target, schemas.SILVER_WEATHER_PARTITIONS
         )
         after = files.sparkSession.read.parquet(target).count()
     finally:

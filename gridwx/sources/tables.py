@@ -8,44 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows of one partition value are spread over at most this many write tasks,
-# so that a hot partition (one area or state holding a large share of rows) is
-# written by several tasks instead of one.
-DEFAULT_FILES_PER_PARTITION = 8
-
-
-def _spread(df: DataFrame, partitions: Sequence[str], spread_by: Sequence[str] | None, files: int) -> DataFrame:
+def _spread(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Group rows by partition value before a partitioned write, splitting hot values.
+
+    The ``rebalance`` hint asks adaptive execution for output partitions of
+    about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``: a partition value
+    that holds a large share of the rows (one area or state) is split over as
+    many tasks as its size needs, small values are merged, and each task writes
+    few folders.
+    """
     if not partitions:
         return df
-    if spread_by and files > 1:
-        salt = F.pmod(F.xxhash64(*spread_by), F.lit(files))
-        return df.repartition(*partitions, salt)
-    return df.repartition(*partitions)
+    return df.hint("rebalance", *partitions)
 
 
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    partitions: Sequence[str],
-    spread_by: Sequence[str] | None = None,
-    files_per_partition: int = DEFAULT_FILES_PER_PARTITION,
-    mode: str = "overwrite",
-) -> None:
-    """Write Parquet partitioned by ``partitions``, replacing the whole table by default."""
-    _spread(df, partitions, spread_by, files_per_partition).write.mode(mode).option(
-        "compression", "snappy"
-    ).partitionBy(*partitions).parquet(path)
+def write_partitioned(df: DataFrame, path: str, partitions: Sequence[str], mode: str = "overwrite") -> None:
+    """Write Snappy Parquet partitioned by ``partitions``, replacing the whole table by default."""
+    _spread(df, partitions).write.mode(mode).option("compression", "snappy").partitionBy(*partitions).parquet(path)
 
 
-def overwrite_partitions(
-    df: DataFrame,
-    path: str,
-    partitions: Sequence[str],
-    spread_by: Sequence[str] | None = None,
-    files_per_partition: int = DEFAULT_FILES_PER_PARTITION,
-) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` has rows for; other partitions keep their files."""
-    writer = _spread(df, partitions, spread_by, files_per_partition).write.mode("overwrite")
+    writer = _spread(df, partitions).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").option("compression", "snappy").partitionBy(
         *partitions
     ).parquet(path)
@@ -70,7 +54,7 @@ def materialize_table(
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     (
-        _spread(df, partitions, None, 1)
+        _spread(df, partitions)
         .write.mode("overwrite")
         .format("parquet")
         .option("compression", "snappy")

@@ -141,12 +141,12 @@ def update_daily_load(spark: SparkSession, silver_path: str, daily_path: str, ba
     days = rollups.daily_load(silver.join(touched, ["area_carga", "data_referencia"], "left_semi"))
     existing = _read_or_none(spark, daily_path, schemas.DAILY_LOAD)
     if existing is None:
-        write_partitioned(days, daily_path, schemas.GOLD_PARTITIONS, spread_by=("area_carga",))
+        write_partitioned(days, daily_path, schemas.GOLD_PARTITIONS)
         return
     parts = days.select("ano", "mes").distinct()
     kept = existing.join(parts, ["ano", "mes"], "left_semi").join(touched, ["area_carga", "data_referencia"], "left_anti")
     result = checkpointed(kept.unionByName(days))
-    overwrite_partitions(result, daily_path, schemas.GOLD_PARTITIONS, spread_by=("area_carga",))
+    overwrite_partitions(result, daily_path, schemas.GOLD_PARTITIONS)
 
 
 def start_daily_load_stream(
@@ -214,18 +214,18 @@ def merge_station_batch(
     new_rows = rows.select(*cols, "line_no")
     if existing is None:
         winners = keep_winner(new_rows, schemas.SILVER_WEATHER_KEY, weather_winner_order()).select(*cols)
-        write_partitioned(winners, silver_path, schemas.SILVER_WEATHER_PARTITIONS, spread_by=("codigo_estacao",))
+        write_partitioned(winners, silver_path, schemas.SILVER_WEATHER_PARTITIONS)
     elif replaced:
         both = existing.withColumn("line_no", F.lit(None).cast("int")).unionByName(new_rows)
         winners = keep_winner(both, schemas.SILVER_WEATHER_KEY, weather_winner_order()).select(*cols)
-        write_partitioned(checkpointed(winners), silver_path, schemas.SILVER_WEATHER_PARTITIONS, spread_by=("codigo_estacao",))
+        write_partitioned(checkpointed(winners), silver_path, schemas.SILVER_WEATHER_PARTITIONS)
     else:
         parts = list(schemas.SILVER_WEATHER_PARTITIONS)
         touched = new_rows.select(*parts).distinct()
         old = existing.join(touched, parts, "left_semi").withColumn("line_no", F.lit(None).cast("int"))
         both = old.unionByName(new_rows)
         winners = keep_winner(both, schemas.SILVER_WEATHER_KEY, weather_winner_order()).select(*cols)
-        overwrite_partitions(checkpointed(winners), silver_path, schemas.SILVER_WEATHER_PARTITIONS, spread_by=("codigo_estacao",))
+        overwrite_partitions(checkpointed(winners), silver_path, schemas.SILVER_WEATHER_PARTITIONS)
     latest.write.mode("overwrite").parquet(registry_path)
 
 
