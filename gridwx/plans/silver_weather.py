@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridwx import schemas
@@ -63,7 +63,7 @@ def silver_weather_frame(files: DataFrame, state_areas: DataFrame, check: str =
 @dataclass
 class SilverWeatherResult:
     path: str
-    ignored: list[tuple[str, str]]
+    file_report: str
     rows_dropped: int
     rows_before: int
     rows_after: int
@@ -72,34 +72,33 @@ class SilverWeatherResult:
 def build_silver_weather(files: DataFrame, state_areas: DataFrame, target: str) -> SilverWeatherResult:
     """Build and write the Silver weather table at ``target``, replacing it.
 
-    Reports every ignored file with its reason and the NULL-key drop count; fails
-    when no file is processed or no row remains, before anything is written.
+    Every file's status (processed, or the reason it was ignored) is written as a
+    small table at ``target + '_files'``; the job fails when no file is processed
+    or no row remains, before the Silver table is written. Rows kept before
+    deduplication are counted while the table is written, and the NULL-key drop
+    is their difference from the processed files' body lines.
     """
-    require_utc(files.sparkSession)
+    spark = files.sparkSession
+    require_utc(spark)
     classified = sf.classified_files(files, state_areas).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ignored = [
-            (r.file_path, r.status)
-            for r in classified.where(F.col("status") != "processed").select("file_path", "status").collect()
-        ]
-        counts = sf.file_row_counts(classified).where(F.col("status") == "processed").agg(
-            F.count(F.lit(1)).alias("files"),
-            F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"),
-            F.coalesce(F.sum("rows_kept"), F.lit(0)).alias("kept"),
-        ).collect()[0]
-        if not counts["files"]:
+        report = target.rstrip("/") + "_files"
+        classified.select("file_path", "status").write.mode("overwrite").parquet(report)
+        processed = classified.where(F.col("status") == "processed")
+        if processed.limit(1).count() == 0:
             raise quality.DataQualityError("no station file was processed")
-        if not counts["kept"]:
-            raise quality.DataQualityError("no weather row remains after the NULL-key drop")
         rows = quality.drop_null_keys(sf.body_rows(classified, with_station_code_only=True), ROW_KEYS)
-        silver = deduplicate(rows)
-        write_partitioned(
-            silver, target, schemas.SILVER_WEATHER_PARTITIONS
-        )
-        after = files.sparkSession.read.parquet(target).count()
+        if rows.limit(1).count() == 0:
+            raise quality.DataQualityError("no weather row remains after the NULL-key drop")
+        body_lines = processed.agg(F.coalesce(F.sum(F.size("body")), F.lit(0)).alias("n")).collect()[0]["n"]
+        observed = Observation("kept_rows")
+        silver = deduplicate(rows.observe(observed, F.count(F.lit(1)).alias("kept")))
+        write_partitioned(silver, target, schemas.SILVER_WEATHER_PARTITIONS)
+        kept = int(observed.get["kept"])
+        after = spark.read.parquet(target).count()
     finally:
         classified.unpersist()
-    return SilverWeatherResult(target, ignored, int(counts["dropped"]), int(counts["kept"]), after)
+    return SilverWeatherResult(target, report, int(body_lines) - kept, kept, after)
 
 
 def read_silver_weather(spark: SparkSession, path: str) -> DataFrame:
