@@ -42,14 +42,18 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
     The location is read from ``spark.checkpoint.dir`` (or the context's current
-    checkpoint folder). Only when the session names none, as in a local test
-    session, a fresh folder is created and registered as the checkpoint folder.
+    checkpoint folder). Only a local-mode session that names none, such as a test
+    session, gets a fresh temporary folder registered as its checkpoint folder; a
+    cluster session without one is an error, since executors would not share a
+    machine-local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
         if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             configured = tempfile.mkdtemp(prefix="gridwx-")
         sc.setCheckpointDir(configured)
         root = sc.getCheckpointDir()
