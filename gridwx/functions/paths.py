@@ -24,3 +24,8 @@ def relative_to(path: Column, root: str) -> Column:
     root_clean = re.sub(r"^file:(//)?", "", root).rstrip("/") + "/"
     clean = F.regexp_replace(path, r"^file:(//)?", "")
     return F.when(clean.startswith(root_clean), F.substring(clean, len(root_clean) + 1, 1 << 30)).otherwise(clean)
+
+
+def decoded_uri_path(col: Column) -> Column:
+    """A file URI as ``_metadata.file_path`` gives it, with its percent-encoding undone ('+' kept)."""
+    return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))

@@ -46,11 +46,11 @@ def scan_landing_files(spark: SparkSession, root: str, glob: str = "*.json") ->
     ``file_path`` is relative to ``root`` so that lineage and winner rules do not
     depend on where the landing area is mounted.
     """
-    from gridwx.functions.paths import relative_to
+    from gridwx.functions.paths import decoded_uri_path, relative_to
 
     df = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
     return df.select(
-        relative_to(F.col("_metadata.file_path"), root).alias("file_path"),
+        relative_to(decoded_uri_path(F.col("_metadata.file_path")), root).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )

@@ -63,6 +63,24 @@ _NEWLINE = r"\r\n|\n|\r"
 # ------------------------------------------------------------------ file level
 
 
+def scan_station_files(spark, root: str) -> DataFrame:
+    """Extracted station files under ``root`` (any depth) as (file_path, modified_at, length, content).
+
+    ``file_path`` is relative to ``root``; every file is listed (the weather job
+    itself reports members that are not .CSV/.csv), and the paths keep their
+    ``ano=`` and ``ingestion_timestamp=`` folders, from which snapshots are chosen.
+    """
+    from gridwx.functions.paths import relative_to
+
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return df.select(
+        relative_to(F.col("path"), root).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        "length",
+        "content",
+    )
+
+
 def file_index(files: DataFrame) -> DataFrame:
     """Adds ano, stamp (the ingestion_timestamp= value), member name and is_csv from the path."""
     name = file_name(F.col("file_path"))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from gridwx import schemas
-from gridwx.functions.paths import relative_to
+from gridwx.functions.paths import decoded_uri_path, relative_to
 from gridwx.operators import rollups
 from gridwx.operators.dedup import keep_winner, weather_winner_order
 from gridwx.plans import refresh
@@ -37,11 +37,6 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
-def _decoded_path(col):
-    # _metadata.file_path is a URI: undo its percent-encoding (keeping '+').
-    return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
-
-
 def load_landing_stream(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None, options: dict | None = None
 ) -> DataFrame:
@@ -59,7 +54,7 @@ def load_landing_stream(
         reader = reader.option(key, value)
     df = reader.load(root)
     return df.select(
-        relative_to(_decoded_path(F.col("_metadata.file_path")), root).alias("file_path"),
+        relative_to(decoded_uri_path(F.col("_metadata.file_path")), root).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )

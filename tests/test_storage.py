@@ -99,3 +99,24 @@ def test_refresh_equals_full_rescoring(spark, sf001, scratch_dir):
     assert_same_rows(rows_of(refreshed), expected, rel=0)
     assert_same_rows(rows_of(refreshed.where(F.col("area_carga") == "UNTOUCHED")), before_other, rel=0)
     joined.unpersist()
+
+
+def test_file_scans_round_trip(spark, sf0001, scratch_dir):
+    from gridwx.sources.load_landings import scan_landing_files
+    from gridwx.sources.station_files import scan_station_files
+
+    for table, scan, binary in (("station_files", scan_station_files, True), ("load_landings", scan_landing_files, False)):
+        root = os.path.join(scratch_dir, table)
+        expected = {}
+        for r in spark.read.parquet(f"{sf0001}/{table}.parquet").collect():
+            if table == "load_landings" and not r["file_path"].endswith(".json"):
+                continue
+            path = os.path.join(root, r["file_path"])
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            data = bytes(r["content"]) if binary else r["content"].encode("utf-8")
+            with open(path, "wb") as fh:
+                fh.write(data)
+            expected[r["file_path"]] = data
+        got = {r["file_path"]: (bytes(r["content"]) if binary else r["content"].encode("utf-8"))
+               for r in scan(spark, root).collect()}
+        assert got == expected
