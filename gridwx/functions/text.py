@@ -105,3 +105,20 @@ def fold_text_py(value: str) -> str:
     value = str(value).strip().upper()
     value = _fold_char(value)
     return re.sub(r"\s+", " ", value)
+
+
+def fold_text_unicode(col: Column) -> Column:
+    """:func:`fold_text` for text outside the Latin blocks (any script), via a vectorised pandas UDF.
+
+    The Latin-table version stays in the JVM and is exact for Latin-1 input such
+    as the station files; this variant applies Python's full NFKD decomposition
+    batch by batch (Arrow transfer) for free text in other scripts.
+    """
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def _fold(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else fold_text_py(v))
+
+    return _fold(col)

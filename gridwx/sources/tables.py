@@ -81,3 +81,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """Bag union of several sources aligned by column name; a column missing from a source is NULL."""
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out

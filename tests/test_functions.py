@@ -91,3 +91,22 @@ def test_nearest_rank(spark):
 def test_level_order(spark):
     df = spark.createDataFrame([("BAIXO",), ("MEDIO",), ("ALTO",), ("alto",), ("CRITICO",), (None,)], "v string")
     assert [r["o"] for r in df.select(level_order(F.col("v")).alias("o")).collect()] == [1, 2, 3, None, None, None]
+
+
+def test_unicode_fold_agrees_and_extends(spark):
+    from gridwx.functions.text import fold_text_unicode
+
+    samples = ["  Pressão\tatmosférica ", "Ελληνικά ά", "Tiếng Việt", None]
+    df = spark.createDataFrame([(s,) for s in samples], "v string")
+    got = [r["r"] for r in df.select(fold_text_unicode(F.col("v")).alias("r")).collect()]
+    assert got == [None if s is None else fold_text_py(s) for s in samples]
+    assert got[0] == one(spark, fold_text, samples[0])
+
+
+def test_union_sources_aligns_by_name(spark):
+    from gridwx.sources.tables import union_sources
+
+    a = spark.createDataFrame([("p1", "x")], "file_path string, content string")
+    b = spark.createDataFrame([("y", "p2", 3)], "content string, file_path string, extra int")
+    rows = sorted(tuple(r) for r in union_sources(a, b).select("file_path", "content", "extra").collect())
+    assert rows == [("p1", "x", None), ("p2", "y", 3)]
