@@ -13,6 +13,7 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,11 +115,13 @@ def fold_text_unicode(col: Column) -> Column:
     as the station files; this variant applies Python's full NFKD decomposition
     batch by batch (Arrow transfer) for free text in other scripts.
     """
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
+    return _fold_series_udf()(col)
 
-    @pandas_udf("string")
-    def _fold(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None else fold_text_py(v))
 
-    return _fold(col)
+def _fold_series(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if v is None else fold_text_py(v))
+
+
+@lru_cache(maxsize=1)
+def _fold_series_udf():
+    return F.pandas_udf(_fold_series, "string")
