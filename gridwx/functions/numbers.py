@@ -7,33 +7,36 @@ from pyspark.sql import functions as F
 
 from gridwx.functions.text import strip_cell
 
-# A plain decimal number, optionally signed, with an optional exponent. Spark's
-# cast would also accept '1d', '1f', 'NaN' and 'Infinity', which are not data.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-
 # Cell texts that mean "no value" in station-file bodies (the number -9999 is
 # handled numerically by is_null_cell).
 NULL_CELL_TEXTS = ("", "NULL", "null", "NA", "nan")
 MISSING_NUMBER = -9999.0
 
-_INF = float("inf")
+# Validity guard: the decimal cast accepts exactly the plain decimal texts
+# (optional sign, digits with one '.', optional exponent), trims ASCII white
+# space, and rejects 'NaN', 'Infinity', '1d'/'1f' suffixes and hexadecimal
+# forms, which the double cast would take. The value itself comes from the
+# double cast, so it is the correctly rounded double of the text.
+_GUARD = "decimal(30,6)"
+# Latin-1 white space that the casts do not trim.
+_WIDE_WS = ("\xa0", "\x85")
 
 
-# Characters a plain decimal may hold. Text with any other character is not a
-# number here; among the rest, the cast rejects what is not a well-formed decimal
-# (so the accepted texts are exactly those matching DECIMAL_PATTERN).
-_DECIMAL_CHARS = "0123456789.+-eE"
+def _plain(text: Column) -> Column:
+    wide = None
+    for ch in _WIDE_WS:
+        c = text.contains(ch)
+        wide = c if wide is None else wide | c
+    return F.when(wide, strip_cell(text)).otherwise(text)
 
 
 def _decimal(text: Column) -> Column:
-    plain = (F.length(text) > 0) & (F.translate(text, _DECIMAL_CHARS, "") == "")
-    value = F.when(plain, text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INF), value)
+    return F.when(text.try_cast(_GUARD).isNotNull(), text.try_cast("double"))
 
 
 def finite_double(col: Column) -> Column:
     """Text (or number) to double when it is a finite plain decimal, else NULL."""
-    return _decimal(strip_cell(col.cast("string")))
+    return _decimal(_plain(col.cast("string")))
 
 
 def parse_decimal_comma(col: Column) -> Column:
@@ -41,7 +44,7 @@ def parse_decimal_comma(col: Column) -> Column:
 
     '12,5' -> 12.5, ',8' -> 0.8, '1.234,5' -> NULL (two separators), '' -> NULL.
     """
-    return _decimal(F.replace(strip_cell(col), F.lit(","), F.lit(".")))
+    return _decimal(F.replace(_plain(col), F.lit(","), F.lit(".")))
 
 
 def _sentinel(text: Column, value: Column) -> Column:
