@@ -245,3 +245,10 @@ def load_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.lit(READINGS_PER_DAY) - F.col("qtd_medicoes")).cast("long").alias("qtd_faltante"),
         (F.col("qtd_medicoes") >= READINGS_PER_DAY).alias("completo"),
     )
+
+LOAD_DAY_COMPLETENESS_SQL = (
+    DAILY_LOAD_SQL
+    + """SELECT area_carga, data_referencia, qtd_medicoes, 48::BIGINT AS qtd_esperada,
+       (48 - qtd_medicoes)::BIGINT AS qtd_faltante, qtd_medicoes >= 48 AS completo
+FROM daily"""
+)

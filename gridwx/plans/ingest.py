@@ -128,3 +128,10 @@ def ingest_weather_year(spark: SparkSession, year: int | str, transport, url_tem
     """Entry point for one archive year."""
     years = spark.createDataFrame([(str(year),)], "ano string")
     return ingest_weather_years(years, transport, url_template, target, stamp)
+
+REJECTED_LOAD_REQUESTS_SQL = """
+SELECT request_id, upper(trim(area_code)) AS area_code,
+       TRY_CAST(trim(start_date) AS DATE) AS start_date, TRY_CAST(trim(end_date) AS DATE) AS end_date
+FROM load_requests
+WHERE NOT coalesce(TRY_CAST(trim(start_date) AS DATE) <= TRY_CAST(trim(end_date) AS DATE), false)
+"""

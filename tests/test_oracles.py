@@ -21,6 +21,8 @@ CASES = [
     ("plan_load_windows", ingest.plan_load_windows, ingest.PLAN_LOAD_WINDOWS_SQL),
     ("missing_load_windows", ingest.missing_load_windows, ingest.MISSING_LOAD_WINDOWS_SQL),
     ("latest_weather_snapshot", silver_weather.latest_weather_snapshot, silver_weather.LATEST_WEATHER_SNAPSHOT_SQL),
+    ("load_day_completeness", gold.load_day_completeness, gold.LOAD_DAY_COMPLETENESS_SQL),
+    ("rejected_load_requests", ingest.rejected_load_requests, ingest.REJECTED_LOAD_REQUESTS_SQL),
 ]
 
 
