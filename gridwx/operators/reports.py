@@ -181,15 +181,12 @@ def risk_level_ordinal(scored: DataFrame) -> DataFrame:
 def filter_facets(scored: DataFrame) -> DataFrame:
     """Filter options: areas (sorted), each area's months (sorted), and the levels present (business order).
 
-    Values are made distinct first (partial aggregation), so the ordinal windows
-    see one row per area, per area and month, and per level.
+    Values are made distinct first (partial aggregation); months are ranked
+    within their area, areas and levels with a distributed global ordinal.
     """
     areas = scored.select(F.col("area_carga").alias("value")).where(F.col("value").isNotNull()).distinct()
-    area_rows = areas.select(
-        F.lit("area").alias("facet"),
-        F.lit(None).cast("string").alias("area_carga"),
-        "value",
-        F.row_number().over(Window.orderBy("value")).cast("int").alias("ordinal"),
+    area_rows = global_ordinal(areas, "value").select(
+        F.lit("area").alias("facet"), F.lit(None).cast("string").alias("area_carga"), "value", "ordinal"
     )
     months = scored.select("area_carga", F.col("mes").alias("value")).where(F.col("value").isNotNull()).distinct()
     month_rows = months.select(
@@ -199,10 +196,36 @@ def filter_facets(scored: DataFrame) -> DataFrame:
         F.row_number().over(Window.partitionBy("area_carga").orderBy("value")).cast("int").alias("ordinal"),
     )
     levels = scored.select(F.col("nivel_risco").alias("value")).where(F.col("value").isin(*LEVELS)).distinct()
-    level_rows = levels.select(
-        F.lit("level").alias("facet"),
-        F.lit(None).cast("string").alias("area_carga"),
-        "value",
-        F.row_number().over(Window.orderBy(level_order(F.col("value")))).cast("int").alias("ordinal"),
+    levels = levels.withColumn("_order", level_order(F.col("value")))
+    level_rows = global_ordinal(levels, "_order").select(
+        F.lit("level").alias("facet"), F.lit(None).cast("string").alias("area_carga"), "value", "ordinal"
     )
     return area_rows.unionByName(month_rows).unionByName(level_rows)
+
+
+def global_ordinal(df: DataFrame, order: str, name: str = "ordinal") -> DataFrame:
+    """Adds a 1-based position of each row in the ascending order of ``order`` (ties by arrival).
+
+    Distributed: rows are range-partitioned and sorted within partitions; the
+    position inside a partition comes from ``monotonically_increasing_id`` (whose
+    low 33 bits count rows within a partition), and each partition's offset from
+    a table with one row per partition. No step sees all rows.
+    """
+    spark = df.sparkSession
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(parts, F.col(order)).sortWithinPartitions(F.col(order))
+    ranged = ranged.withColumn("_id", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("_pid", F.shiftright(F.col("_id"), 33)).withColumn(
+        "_local", F.col("_id") - F.shiftleft(F.col("_pid"), 33)
+    )
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    ).select("_pid", "_offset")
+    out = ranged.join(F.broadcast(offsets), "_pid")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
+        "_id", "_pid", "_local", "_offset"
+    )

@@ -109,3 +109,12 @@ def test_outage_runs(spark):
 
     assert got == [(h(2), h(3), 2), (h(5), h(7), 3)]
     assert [r["missing_hours"] for r in outage_runs(df, min_hours=3).collect()] == [3]
+
+
+def test_global_ordinal_is_a_dense_sorted_position(spark):
+    from gridwx.operators.reports import global_ordinal
+
+    values = [f"v{i:04d}" for i in range(0, 3000, 7)]
+    df = spark.createDataFrame([(v,) for v in reversed(values)], "value string").repartition(5)
+    got = sorted((r["ordinal"], r["value"]) for r in global_ordinal(df, "value").collect())
+    assert got == [(i + 1, v) for i, v in enumerate(values)]
