@@ -45,3 +45,22 @@ def lookup_map(df: DataFrame, key: str, value: str, max_rows: int = LOOKUP_MAX_R
     for k in sorted(merged):
         pairs += [F.lit(k), F.lit(merged[k])]
     return F.create_map(*pairs)
+
+
+def partition_filter(keys: DataFrame, columns, max_rows: int = LOOKUP_MAX_ROWS):
+    """A condition selecting the partitions listed in ``keys`` (distinct values of ``columns``),
+    or None when there are more than ``max_rows`` of them.
+
+    The condition reads only partition columns, so a scan of a partitioned table
+    applies it as a partition filter and lists only those folders (a semi-join
+    with a derived table could not be pruned when the query is planned).
+    """
+    cols = list(columns)
+    rows = keys.select(*cols).distinct().limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    if not rows:
+        return F.lit(False)
+    packed = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols])
+    values = ["\u0001".join("\u0000" if v is None else str(v) for v in r) for r in rows]
+    return packed.isin(*values)

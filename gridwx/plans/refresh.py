@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from gridwx import schemas
 from gridwx.operators import quality, scoring
 from gridwx.operators.dedup import keep_winner, load_winner_order
+from gridwx.operators.joins import partition_filter
 from gridwx.plans.silver_load import CRITICAL_COLUMNS, typed_records
 from gridwx.session import require_utc
 from gridwx.sources.load_landings import flat_records, non_array_files
@@ -53,7 +54,9 @@ def refresh_scored_table(spark: SparkSession, path: str, new_days: DataFrame, mo
     days = old.unionByName(new)
     rescored = scoring.critical_days(days, mode)
     touched = rescored.select("ano", "mes").distinct()
-    kept = stored.join(areas, "area_carga", "left_anti").join(touched, ["ano", "mes"], "left_semi")
+    cond = partition_filter(touched, ("ano", "mes"))
+    others = stored.join(areas, "area_carga", "left_anti")
+    kept = others.where(cond) if cond is not None else others.join(touched, ["ano", "mes"], "left_semi")
     result = checkpointed(rescored.unionByName(kept))
     overwrite_partitions(result, path, schemas.GOLD_PARTITIONS)
     return read_scored(spark, path)
@@ -99,7 +102,9 @@ def merge_load_batch(spark: SparkSession, path: str, batch: DataFrame) -> int:
         )
         return int(counts["n"])
     touched = records.select(*parts).distinct()
-    old = existing.join(touched, parts, "left_semi").withColumn("position", F.lit(None).cast("int"))
+    cond = partition_filter(touched, parts)
+    in_touched = existing.where(cond) if cond is not None else existing.join(touched, parts, "left_semi")
+    old = in_touched.withColumn("position", F.lit(None).cast("int"))
     both = old.unionByName(records.select(*schemas.names(schemas.SILVER_LOAD), "position"))
     winners = keep_winner(both, schemas.SILVER_LOAD_KEY, load_winner_order())
     result = checkpointed(winners.select(*schemas.names(schemas.SILVER_LOAD)))

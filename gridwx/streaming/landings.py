@@ -19,6 +19,7 @@ from gridwx import schemas
 from gridwx.functions.paths import decoded_uri_path, relative_to
 from gridwx.operators import rollups
 from gridwx.operators.dedup import keep_winner, weather_winner_order
+from gridwx.operators.joins import partition_filter
 from gridwx.plans import refresh
 from gridwx.plans.silver_load import read_silver_load, typed_records
 from gridwx.plans.silver_weather import kept_rows
@@ -139,7 +140,9 @@ def update_daily_load(spark: SparkSession, silver_path: str, daily_path: str, ba
         write_partitioned(days, daily_path, schemas.GOLD_PARTITIONS)
         return
     parts = days.select("ano", "mes").distinct()
-    kept = existing.join(parts, ["ano", "mes"], "left_semi").join(touched, ["area_carga", "data_referencia"], "left_anti")
+    cond = partition_filter(parts, ("ano", "mes"))
+    in_parts = existing.where(cond) if cond is not None else existing.join(parts, ["ano", "mes"], "left_semi")
+    kept = in_parts.join(touched, ["area_carga", "data_referencia"], "left_anti")
     result = checkpointed(kept.unionByName(days))
     overwrite_partitions(result, daily_path, schemas.GOLD_PARTITIONS)
 
@@ -217,7 +220,9 @@ def merge_station_batch(
     else:
         parts = list(schemas.SILVER_WEATHER_PARTITIONS)
         touched = new_rows.select(*parts).distinct()
-        old = existing.join(touched, parts, "left_semi").withColumn("line_no", F.lit(None).cast("int"))
+        cond = partition_filter(touched, parts)
+        in_touched = existing.where(cond) if cond is not None else existing.join(touched, parts, "left_semi")
+        old = in_touched.withColumn("line_no", F.lit(None).cast("int"))
         both = old.unionByName(new_rows)
         winners = keep_winner(both, schemas.SILVER_WEATHER_KEY, weather_winner_order()).select(*cols)
         overwrite_partitions(checkpointed(winners), silver_path, schemas.SILVER_WEATHER_PARTITIONS)

@@ -42,3 +42,17 @@ def test_load_winner_needs_one_data_shuffle(spark, sf0001):
     # one hashes records by key for the winner window.
     assert plan.count("Exchange hashpartitioning") <= 2
     assert "WindowGroupLimit" in plan
+
+
+def test_merge_reads_only_touched_partitions(spark, sf001, scratch_dir):
+    from gridwx import schemas
+    from gridwx.operators.joins import partition_filter
+    from gridwx.plans.silver_load import build_silver_load, read_silver_load
+
+    target = scratch_dir + "/silver"
+    build_silver_load(raw.load_landings(spark, sf001), target)
+    keys = spark.createDataFrame([("CSE", "2025", "02")], "area_carga string, ano string, mes string")
+    stored = read_silver_load(spark, target).where(partition_filter(keys, schemas.SILVER_LOAD_PARTITIONS))
+    scan = [line for line in plan_of(stored).split("\n") if "FileScan" in line][0]
+    assert "PartitionFilters: [" in scan and "CSE" in scan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert {r["mes"] for r in stored.select("mes").distinct().collect()} == {"02"}
