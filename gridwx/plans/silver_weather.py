@@ -32,10 +32,6 @@ from gridwx.sources.tables import read_typed, write_partitioned
 ROW_KEYS = ("data_hora_utc",)
 
 
-def processed_files(files: DataFrame, state_areas: DataFrame) -> DataFrame:
-    return sf.classified_files(files, state_areas).where(F.col("status") == "processed")
-
-
 def kept_rows(files: DataFrame, state_areas: DataFrame) -> DataFrame:
     """Typed readings of the processed files after the NULL-key drop, before deduplication."""
     rows = sf.body_rows(sf.classified_files(files, state_areas), with_station_code_only=True)
