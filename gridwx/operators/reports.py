@@ -229,3 +229,28 @@ def global_ordinal(df: DataFrame, order: str, name: str = "ordinal") -> DataFram
     return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
         "_id", "_pid", "_local", "_offset"
     )
+
+
+ELEVATED_LEVELS = ("MEDIO", "ALTO")
+
+
+def critical_day_streaks(scored: DataFrame, levels: tuple[str, ...] = ELEVATED_LEVELS) -> DataFrame:
+    """Runs of consecutive days at an elevated level, per area (gaps and islands).
+
+    Elevated days are numbered within their area in day order; a day's date minus
+    its number is constant along a run of consecutive days, so runs are groups
+    of (area, that anchor). The window is partitioned by area, whose partition
+    holds one row per elevated day.
+    """
+    elevated = scored.where(F.col("nivel_risco").isin(*levels)).select(
+        "area_carga", "data_referencia", "risk_score", "nivel_risco"
+    )
+    w = Window.partitionBy("area_carga").orderBy("data_referencia")
+    anchored = elevated.withColumn("_anchor", F.date_sub("data_referencia", F.row_number().over(w)))
+    return anchored.groupBy("area_carga", "_anchor").agg(
+        F.min("data_referencia").alias("inicio"),
+        F.max("data_referencia").alias("fim"),
+        F.count(F.lit(1)).cast("long").alias("qtd_dias"),
+        F.count_if(F.col("nivel_risco") == "ALTO").cast("long").alias("dias_alto"),
+        F.max("risk_score").cast("int").alias("maior_risco"),
+    ).drop("_anchor")

@@ -252,3 +252,8 @@ LOAD_DAY_COMPLETENESS_SQL = (
        (48 - qtd_medicoes)::BIGINT AS qtd_faltante, qtd_medicoes >= 48 AS completo
 FROM daily"""
 )
+
+
+def critical_day_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area, runs of consecutive MEDIO or ALTO days, with their length, ALTO days and peak score."""
+    return reports.critical_day_streaks(GoldPlan(spark, tables_dir).scored)

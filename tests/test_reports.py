@@ -118,3 +118,21 @@ def test_global_ordinal_is_a_dense_sorted_position(spark):
     df = spark.createDataFrame([(v,) for v in reversed(values)], "value string").repartition(5)
     got = sorted((r["ordinal"], r["value"]) for r in global_ordinal(df, "value").collect())
     assert got == [(i + 1, v) for i, v in enumerate(values)]
+
+
+def test_critical_day_streaks(spark):
+    import datetime as dt
+
+    from gridwx.operators.reports import critical_day_streaks
+
+    d0 = dt.date(2025, 1, 1)
+    levels = {0: "ALTO", 1: "MEDIO", 2: "BAIXO", 3: "ALTO", 4: "ALTO", 5: "ALTO", 7: "MEDIO"}
+    rows = [("S", d0 + dt.timedelta(days=k), 70 if v == "ALTO" else 40 if v == "MEDIO" else 0, v) for k, v in levels.items()]
+    rows.append(("N", d0, 45, "MEDIO"))
+    df = spark.createDataFrame(rows, "area_carga string, data_referencia date, risk_score int, nivel_risco string")
+    got = sorted(tuple(r) for r in critical_day_streaks(df).collect())
+    def day(k):
+        return d0 + dt.timedelta(days=k)
+
+    assert got == [("N", day(0), day(0), 1, 0, 45), ("S", day(0), day(1), 2, 1, 70), ("S", day(3), day(5), 3, 3, 70),
+                   ("S", day(7), day(7), 1, 0, 40)]
