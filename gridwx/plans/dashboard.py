@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridwx.functions.stats import exact_mean, pearson
 from gridwx.operators import reports
 from gridwx.operators.joins import broadcast_if_small
-from gridwx.operators.scoring import LEVELS, level_order
+from gridwx.operators.scoring import LEVELS
 from gridwx.plans.gold import GoldPlan
 from gridwx.sources import raw
 
@@ -156,5 +156,4 @@ __all__ = [
     "slice_top_days",
     "slice_load_temperature_series",
     "slice_monthly_summary",
-    "level_order",
 ]

@@ -83,8 +83,9 @@ def land_payloads(payloads: DataFrame, target: str) -> DataFrame:
     """Write each payload unchanged as ``data.json`` under its folders below ``target``.
 
     Files already under ``target`` stay; a rerun rewrites the same files with the
-    same bytes and adds none. Returns one row per landed file (computed as the
-    files are written; the result is cached so the writes happen once).
+    same bytes and adds none. Returns one row per landed file, computed as the
+    files are written: each evaluation writes again (idempotently), so callers
+    that read the result more than once checkpoint it.
     """
     plan = landing_plan(payloads)
     root = target.rstrip("/")
