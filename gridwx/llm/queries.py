@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwx.llm import fingerprints, languages, packing, token_files
+from gridwx.llm import decontamination, fingerprints, languages, licenses, line_dedup, packing, similarity, token_files
 from gridwx.session import fresh_dir
 
 
@@ -43,3 +43,32 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables).withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False)))
     model = languages.train(docs.where("not held_out").select("text", "lang"))
     return languages.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def similarity_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the class of near copies it belongs to."""
+    return similarity.similarity_classes(documents(spark, tables))
+
+
+def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents without the passages that earlier documents have."""
+    return line_dedup.remove_repeated_lines(documents(spark, tables)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document benchmark items cover, and which."""
+    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
+    found = decontamination.find_benchmark_passages(documents(spark, tables).select("doc_id", "text"), benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.scan_licenses(documents(spark, tables).select("doc_id", "text")).select("doc_id", "licenses")

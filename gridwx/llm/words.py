@@ -148,6 +148,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of word sequences of any length, given by their first word and end."""
+    _Powers.reach(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _Powers.up[: len(hashes)], out=sums[1:])
+    return range_hash(sums, starts, ends)
+
+
 def shingles(found: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes of all texts in word order, and each text's range.
 
