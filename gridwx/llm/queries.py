@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwx.llm import decontamination, fingerprints, languages, licenses, line_dedup, packing, similarity, token_files
+from gridwx.llm import decontamination, fingerprints, languages, licenses, line_dedup, packing, scoring, similarity, token_files
 from gridwx.session import fresh_dir
 
 
@@ -72,3 +72,10 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """The licence notices in every document."""
     return licenses.scan_licenses(documents(spark, tables).select("doc_id", "text")).select("doc_id", "licenses")
+
+
+def text_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Model and base-line scores of every text, learned from nine tenths of the documents."""
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    docs = documents(spark, tables).select("doc_id", "text", held_out.alias("held_out"))
+    return scoring.score_texts(docs, scoring.train_model(docs.where("not held_out")))

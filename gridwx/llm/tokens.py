@@ -112,6 +112,11 @@ class BpeEncoder:
         flat = np.fromiter((i for x in ids for i in x), np.int32, sum(map(len, ids)))
         return flat, np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
 
+    def vocabulary(self) -> list[str]:
+        """The spelling of each id."""
+        by_id = {i: t for t, i in self._tokenizer.get_vocab(with_added_tokens=True).items()}
+        return [by_id.get(i, "") for i in range(max(by_id) + 1)]
+
     def encode(self, texts: pa.Array):
         """Yield (first row, ids, ranges) for consecutive slices of a string column."""
         for part in text_slices(texts):
