@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwx.llm.batches import bound_batches
 from gridwx.llm.words import NOT_ALPHANUMERIC, HashIndex, sequence_hashes, text_slices, window_hashes, words
 
 WINDOW = 13
@@ -143,6 +144,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_windows
     characters, A-Z counting as a-z. A null or wordless text has no hit; items without
     text, words or id match nothing; an empty benchmark leaves every text clean.
     """
+    bound_batches(docs)
     docs = docs.drop("n_words", "hits", "items", "n_hit", "contaminated", "_found")
     windows = benchmark_windows(benchmark)
     n = windows.count()

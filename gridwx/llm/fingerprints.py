@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwx.llm.batches import bound_batches
 from gridwx.llm.words import distinct, shingles, text_slices, words
 
 #: Hash permutations in a fingerprint, and how they are banded: a pair with a
@@ -65,6 +66,7 @@ def in_order_with_next(docs: DataFrame, parts: int) -> DataFrame:
     After the last document comes the first. Only one bound per block passes the
     driver.
     """
+    bound_batches(docs)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     rows = docs.select(key.alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     error = 1 / (4 * parts)
@@ -143,6 +145,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     member. Texts without words and null ids have no links; of rows that repeat an
     id, one is taken.
     """
+    bound_batches(docs)
     rows = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("text").alias("text"))
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

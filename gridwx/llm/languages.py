@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwx.llm.batches import bound_batches
 from gridwx.llm.words import NOT_ALPHANUMERIC, HashIndex, text_slices, words
 
 MAX_PIECE = 6
 #: Longer runs of letters are scored in blocks of so many bytes.
 BLOCK = 24
-MAX_WORDS = 1 << 20
+MAX_WORDS = 1 << 18
 UNKNOWN = "und"
 
 _SEPARATORS = NOT_ALPHANUMERIC.copy()
@@ -191,6 +192,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, one without letters, and any text under a model that has learned no
     language get ``und`` and 0. Columns of these two names are replaced; all others stay.
     """
+    bound_batches(docs)
     kept = docs.drop("lang_pred", "score")
     if not model.languages:
         return kept.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwx.llm.batches import bound_batches
 from gridwx.llm.words import distinct, shingles, text_slices, words
 
 #: Public licence notices by name. Several texts may share a name.
@@ -104,6 +105,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     one shingle and matches only a text of just these words. A null, empty or wordless
     text has an empty list. All rows and columns stay; an old ``licenses`` is replaced.
     """
+    bound_batches(docs)
     classes = size_classes(NOTICES if notices is None else notices, share)
 
     @F.pandas_udf("array<struct<name:string,share:double>>")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridwx.llm.batches import bound_batches
 from gridwx.llm.similarity import stored
 from gridwx.llm.words import TextSlice, sequence_hashes, text_slices, words
 
@@ -105,6 +106,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     lines stays as it is; a text may end up empty. A null text and rows with a null
     doc_id stay unchanged; rows that repeat an id lose the same lines.
     """
+    bound_batches(docs)
     docs = docs.drop("n_lines", "n_removed", "_repeated")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     windows = stored(_windows(rows, min_words), "line-windows")

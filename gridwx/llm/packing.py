@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from gridwx.llm.batches import bound_batches
 from gridwx.llm.tokens import encoder, tokenizer_file
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -130,6 +131,7 @@ def pack_documents(
     offset (place in the window). A null or empty text is a document of one id, the
     end; a null doc_id is kept; equal rows are packed each; other columns are left out.
     """
+    bound_batches(docs)
     path = tokenizer_file(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

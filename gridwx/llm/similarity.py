@@ -12,10 +12,11 @@ five-word shingles, and a link is a distance of at most 0.2.
 2. *Pivots.* Each region takes as pivot the member that most others share regions
    with, and the distances to it are measured. Members within 0.2 are linked to it.
 3. *Windows.* By the triangle inequality two members can only be linked if their
-   distances to the pivot differ by at most 0.2; two that are both linked to the pivot
-   are in one class already. What remains is joined within the region, a 1,024-bit
-   sketch whose bit differences bound the set difference from below sifts the pairs,
-   and the exact sets decide.
+   distances to the pivot differ by at most 0.2, and two that are both linked to the
+   pivot are in one class already. The heaviest members outside become pivots in turn.
+   Where a region has more, only pairs in different classes are still joined, so a crowd
+   of near copies never meets itself. A 1,024-bit sketch, whose bit differences bound the
+   set difference from below, sifts the pairs, and the exact sets decide.
 
 Classes are the connected components of the links.
 """
@@ -29,11 +30,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridwx.llm.batches import bound_batches
 from gridwx.llm.words import distinct, mix, shingles, text_slices, words
 from gridwx.session import fresh_dir
 
 SKETCH_WORDS = 16
 
+#: Further pivots of a region, taken from the members that its first one isn't linked to.
+SECOND_PIVOTS = 8
+
 
 def set_digests(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One hash per set, independent of order; 0 for an empty set."""
@@ -182,25 +187,46 @@ def find_links(docs: DataFrame, described: DataFrame, percent: int = 80) -> Data
     wanted = first.join(members.select("node").distinct(), "node")
     sets = stored(_with_sets(docs.join(wanted, "doc_id")).dropDuplicates(["node"]), "sets")
 
-    crowd = members.groupBy("region").agg(F.count("*").alias("size"))
-    weight = members.join(crowd, "region").groupBy("node").agg(F.sum("size").alias("weight"))
-    pivots = members.join(weight, "node").groupBy("region").agg(F.max_by("node", F.struct("weight", "node")).alias("pivot"))
-    placed = members.join(pivots, "region")
-    to_pivot = placed.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     union = F.col("na") + F.col("nb") - F.col("common")
     near = 100 * F.col("common") >= percent * union
+    crowd = members.groupBy("region").agg(F.count("*").alias("size"))
+    weight = members.join(crowd, "region").groupBy("node").agg(F.sum("size").alias("weight"))
+    weighed = members.join(weight, "node")
+    pivots = weighed.groupBy("region").agg(F.max_by("node", F.struct("weight", "node")).alias("pivot"))
+    placed = weighed.join(pivots, "region").where("node != pivot")
+    to_pivot = placed.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     measured = stored(_common(to_pivot, sets).select("a", "b", near.alias("linked"), (1 - F.col("common") / union).alias("distance")), "pivots")
-
-    spots = placed.where("node != pivot").join(measured.withColumnsRenamed({"a": "node", "b": "pivot"}), ["node", "pivot"])
-    x, y = (spots.select("region", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "linked", "distance")]) for s in "ab")
-    inside = F.abs(F.col("distance_a") - F.col("distance_b")) <= reach
-    undecided = ~F.col("linked_a") & (F.col("linked_b") | (F.col("node_a") < F.col("node_b")))
-    rest = x.where("not linked_a").join(y, "region").where(inside & undecided)
-    rest = rest.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+    links = measured.where("linked").select("a", "b")
+
+    # the heaviest members that are not linked to the pivot are compared with all others in the window
+    spots = stored(placed.join(measured.withColumnsRenamed({"a": "node", "b": "pivot"}), ["node", "pivot"]), "spots")
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("weight"), "node"))
+    outside = spots.where("not linked").withColumn("rank", rank)
+    pairs = _in_window(outside.where(F.col("rank") <= SECOND_PIVOTS), spots, reach)
+    second = stored(_common(_sift(pairs, sets, percent), sets).where(near).select("a", "b"), "second-links")
+    links = links.union(second)
+
+    # regions with more such members: only pairs whose classes the links so far keep apart are left
+    crowded = outside.where(F.col("rank") > SECOND_PIVOTS).select("region").distinct()
+    classes = components(links)
+    labelled = spots.join(crowded, "region", "left_semi").join(classes, "node", "left").withColumn("class", F.coalesce("least", "node"))
+    main = classes.select(F.col("node").alias("pivot"), F.col("least").alias("main"))
+    labelled = labelled.join(main, "pivot", "left").withColumn("main", F.coalesce("main", "pivot"))
+    pairs = _in_window(labelled.where("class != main"), labelled, reach, F.col("x.class") != F.col("y.class"))
+    return links.union(_common(_sift(pairs, sets, percent), sets).where(near).select("a", "b"))
+
+
+def _in_window(some: DataFrame, members: DataFrame, reach: float, also: Column | None = None) -> DataFrame:
+    """Pairs (a, b) of some members of a region with the others, as far as the triangle inequality allows a link."""
+    inside = (F.abs(F.col("x.distance") - F.col("y.distance")) <= reach) & (F.col("x.node") != F.col("y.node"))
+    pairs = some.alias("x").join(members.alias("y"), "region").where(inside if also is None else inside & also)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _sift(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs whose sketches already rule a link out."""
     small = lambda s: sets.select(F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"s{s}"))
-    rest = rest.join(small("a"), "a").join(small("b"), "b").where(_may_link(percent)).select("a", "b")
-    more = _common(rest, sets).where(near)
-    return measured.where("linked").select("a", "b").union(more.select("a", "b"))
+    return pairs.join(small("a"), "a").join(small("b"), "b").where(_may_link(percent)).select("a", "b")
 
 
 def _may_link(percent: int) -> Column:
@@ -239,6 +265,7 @@ def similarity_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     that repeat an id count as linked to each other; a null id stays null in its own
     class. Other columns are left out.
     """
+    bound_batches(docs)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(describe_sets(rows), "shingle-sets")
     first = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))

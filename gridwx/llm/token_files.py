@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridwx.llm.batches import bound_batches
 from gridwx.llm.tokens import encoder, tokenizer_file
 
 FILE_ROWS = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
@@ -35,6 +36,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     smaller than its ids. A null text counts as empty; null ids come first; rows
     with the same id stay apart, ordered by text.
     """
+    bound_batches(docs)
     file = tokenizer_file(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from gridwx.llm.words import WHITE_SPACE, HashIndex, TextSlice, prefix_hash, range_hash, runs, sorted_distinct, text_slices
 
 #: Chunks a worker remembers; the memory starts afresh when they are exceeded.
-MAX_CHUNKS = 1 << 21
+MAX_CHUNKS = 1 << 19
 
 #: UTF-8 forms of the white space outside ASCII; a text that has any is encoded whole.
 _WIDE_SPACES = tuple(

@@ -57,6 +57,9 @@ def test_classes_equal_brute_force(spark, seed):
             texts += [edited(rng, base, rng.randrange(0, max(2, size // 25))) for _ in range(8)]
             texts.append(base + " " + prose(rng, size // 5))
         texts += [common + " " + prose(rng, size) for _ in range(5)]
+    # a crowd around the threshold, more than a region has pivots
+    crowd = prose(rng, 200)
+    texts += [edited(rng, crowd, 4) for _ in range(40)]
     rng.shuffle(texts)
     docs = list(enumerate(texts))
     rows = similarity_classes(table(spark, docs)).collect()
