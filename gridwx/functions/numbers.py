@@ -16,8 +16,10 @@ MISSING_NUMBER = -9999.0
 # (optional sign, digits with one '.', optional exponent), trims ASCII white
 # space, and rejects 'NaN', 'Infinity', '1d'/'1f' suffixes and hexadecimal
 # forms, which the double cast would take. The value itself comes from the
-# double cast, so it is the correctly rounded double of the text.
+# double cast, so it is the correctly rounded double of the text. Texts beyond the
+# decimal's range are checked by pattern.
 _GUARD = "decimal(30,6)"
+_NUMBER = r"\A[ \t-\r]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t-\r]*\z"
 # Latin-1 white space that the casts do not trim.
 _WIDE_WS = ("\xa0", "\x85")
 
@@ -31,7 +33,9 @@ def _plain(text: Column) -> Column:
 
 
 def _decimal(text: Column) -> Column:
-    return F.when(text.try_cast(_GUARD).isNotNull(), text.try_cast("double"))
+    value = text.try_cast("double")
+    finite = text.rlike(_NUMBER) & (F.abs(value) < float("inf"))
+    return F.when(text.try_cast(_GUARD).isNotNull(), value).when(finite, value)
 
 
 def finite_double(col: Column) -> Column:

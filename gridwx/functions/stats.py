@@ -34,17 +34,23 @@ def nearest_rank(level: float | str | Decimal | Column, n: Column) -> Column:
 
 # Means are summed as decimals: the result does not depend on the order in
 # which partial sums meet, so a day's mean is bit-identical wherever it is
-# computed (thresholds are compared with ">=" against the same means).
+# computed (thresholds are compared with ">=" against the same means). Groups with a
+# value that the decimal doesn't hold exactly are summed as doubles.
 _MEAN_TYPE = "decimal(28,10)"
 
 
+def _exact_or_double(col: Column | str, how) -> Column:
+    c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    exact = c.try_cast(_MEAN_TYPE)
+    held = F.bool_and(c.isNull() | F.coalesce(exact.cast("double") == c, F.lit(False)))
+    return F.when(held, how(exact).cast("double")).otherwise(how(c))
+
+
 def exact_mean(col: Column | str) -> Column:
     """Mean of the non-NULL values, order-independent; NULL when there are none."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.avg(c.cast(_MEAN_TYPE)).cast("double")
+    return _exact_or_double(col, F.avg)
 
 
 def exact_sum(col: Column | str) -> Column:
     """Sum of the non-NULL values, order-independent; NULL when there are none."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(_MEAN_TYPE)).cast("double")
+    return _exact_or_double(col, F.sum)

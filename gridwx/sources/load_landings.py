@@ -3,9 +3,9 @@
 A landed file holds a JSON array of flat load records. The records are split
 out of the array text with a JVM regular expression (strings, escapes and
 braces inside strings are honoured), so each field keeps its literal text as
-written: numbers are not re-formatted and strings are unescaped exactly. When
-the array holds something other than flat objects, the split count disagrees
-with the JSON array length and the file falls back to Spark's JSON parser.
+written: numbers are not re-formatted and strings are unescaped exactly. A file
+with other values than objects in its array, or with deeper nesting than the pattern
+follows, goes through Spark's JSON parser. Only a record's top-level keys count.
 """
 
 from __future__ import annotations
@@ -32,7 +32,19 @@ LOAD_FIELDS = (
 REQUIRED_FIELDS = LOAD_FIELDS[:4]
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-FLAT_OBJECT = r"\{(?:[^{}\"]++|" + _STRING + r")*+\}"
+_ONLY_OBJECTS = r"\A\s*+\[[\s,]*+\]\s*+\z"
+
+
+def _nested(opening: str, closing: str, depth: int = 8) -> str:
+    """Pattern of a bracketed JSON value whose brackets of this kind nest up to ``depth`` levels."""
+    inner = ""
+    for _ in range(depth):
+        inner = rf"\{opening}(?:[^\{opening}\{closing}\"]++|{_STRING}{'|' + inner if inner else ''})*+\{closing}"
+    return inner
+
+
+RECORD = _nested("{", "}")
+_PAIR = rf"{_STRING}\s*+:\s*+(?:{_STRING}|{RECORD}|{_nested('[', ']')}|[^,}}\s]++)"
 
 
 def read_landings(spark: SparkSession, path: str) -> DataFrame:
@@ -77,12 +89,25 @@ def decode_token(tok: Column) -> Column:
 
 def field_text(element: Column, name: str) -> Column:
     """Text of a field of a flat object: a string's unescaped value, a number's literal, NULL for null or absent."""
-    return decode_token(_token(element, name))
+    key = r'\A"' + name + r'"\s*+:\s*+'
+    own = F.try_element_at(F.filter(_pairs(element), lambda pair: pair.rlike(key)), F.lit(-1))
+    return decode_token(F.when(_may_nest(element), F.regexp_replace(own, key, "")).otherwise(_token(element, name)))
+
+
+def _pairs(element: Column) -> Column:
+    """The record's top-level ``"key": value`` texts; a nested value is part of its pair."""
+    return F.regexp_extract_all(element, F.lit(_PAIR), 0)
+
+
+def _may_nest(element: Column) -> Column:
+    """The record has a bracket after its first brace, so a nested value is possible."""
+    return element.rlike(r"\A\s*+\{[^\[{]*+[\[{]")
 
 
 def has_key(element: Column, name: str) -> Column:
     """The flat object carries ``name`` as a key (a JSON null value counts as present)."""
-    return element.rlike('"' + name + r'"\s*:')
+    top_level = F.array_contains(F.json_object_keys(element), name)
+    return F.when(_may_nest(element), F.coalesce(top_level, F.lit(False))).otherwise(element.rlike('"' + name + r'"\s*:'))
 
 
 def with_elements(landings: DataFrame, fail_on_non_array: bool = False) -> DataFrame:
@@ -92,7 +117,7 @@ def with_elements(landings: DataFrame, fail_on_non_array: bool = False) -> DataF
     a JSON array; otherwise such a file has no elements.
     """
     n = F.json_array_length("content")
-    split = F.regexp_extract_all("content", F.lit(FLAT_OBJECT), 0)
+    split = F.regexp_extract_all("content", F.lit(RECORD), 0)
     parsed = F.from_json("content", "array<string>")
     if fail_on_non_array:
         none = F.raise_error(F.concat(F.lit("content is not a JSON array: "), F.col("file_path"))).cast(
@@ -102,7 +127,7 @@ def with_elements(landings: DataFrame, fail_on_non_array: bool = False) -> DataF
         none = F.array().cast("array<string>")
     elements = (
         F.when(n.isNull(), none)
-        .when(F.size(split) == n, split)
+        .when((F.size(split) == n) & F.regexp_replace("content", RECORD, "").rlike(_ONLY_OBJECTS), split)
         .otherwise(parsed)
     )
     return landings.withColumn("n_records", n).withColumn("is_array", n.isNotNull()).withColumn("elements", elements)

@@ -134,7 +134,7 @@ def mark_latest(files: DataFrame) -> DataFrame:
 
 def _lines(text: Column) -> Column:
     """Lines of a text; a final line break does not start another line."""
-    trimmed = F.regexp_replace(text, r"(\r\n|\n|\r)$", "")
+    trimmed = F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _NEWLINE))
 
 

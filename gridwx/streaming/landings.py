@@ -37,6 +37,10 @@ BINARY_FILE_SCHEMA = T.StructType(
     ]
 )
 
+# A file source ignores files older than this before the newest one it has seen. A century
+# reaches back beyond every possible modification time, so no arrival is judged by its age.
+ANY_AGE = "36500d"
+
 
 def load_landing_stream(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None, options: dict | None = None
@@ -48,6 +52,7 @@ def load_landing_stream(
         .option("wholetext", True)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -65,7 +70,12 @@ def station_file_stream(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None, options: dict | None = None
 ) -> DataFrame:
     """Station files under ``root`` as a stream of (file_path, modified_at, length, content)."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for key, value in (options or {}).items():

@@ -110,3 +110,17 @@ def test_union_sources_aligns_by_name(spark):
     b = spark.createDataFrame([("y", "p2", 3)], "content string, file_path string, extra int")
     rows = sorted(tuple(r) for r in union_sources(a, b).select("file_path", "content", "extra").collect())
     assert rows == [("p1", "x", None), ("p2", "y", 3)]
+
+
+def test_numbers_beyond_the_decimal_range(spark):
+    from pyspark.sql import functions as F
+
+    from gridwx.functions.numbers import finite_double
+    from gridwx.functions.stats import exact_mean
+
+    texts = {"1e25": 1e25, "-1E308": -1e308, "1e400": None, "NaN": None, "1d": None, "0x1": None, " 5 ": 5.0, "Infinity": None, ".5": 0.5, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", finite_double(F.col("t")).alias("v")).collect()
+    assert {r.t: r.v for r in rows} == texts
+    values = spark.createDataFrame([(1, 1e18), (1, 3e18), (2, 1e-11), (2, 3e-11), (3, 0.1), (3, 0.2), (4, None)], "k int, v double")
+    means = {r.k: r.m for r in values.groupBy("k").agg(exact_mean("v").alias("m")).collect()}
+    assert means == {1: 2e18, 2: 2e-11, 3: 0.15, 4: None}

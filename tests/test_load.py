@@ -13,7 +13,7 @@ from gridwx.operators import quality, rollups
 from gridwx.plans import silver_load as sl
 from gridwx.sources.load_landings import LOAD_FIELDS, flat_records, landing_file_audit
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 
 # Made-up payloads for the tests: three records, then a correction of the first.
 FIRST = (
@@ -162,3 +162,23 @@ def test_silver_load_independent_of_partitioning(spark, sf001):
     a = rows_of(sl.silver_load_frame(df))
     b = rows_of(sl.silver_load_frame(df.repartition(7, F.rand(3))))
     assert_same_rows(a, b, rel=0)
+
+
+def test_nested_fields_are_ignored(spark):
+    """Made-up payloads: only a record's top-level keys count, and numbers keep their text."""
+    from gridwx.sources.load_landings import field_text, has_key, with_elements
+
+    contents = [
+        '[{"cod_areacarga":"A","val_cargaglobal":100.50,"x":{"val_cargaglobal":7,"y":[1,{"z":"}"}]},"val_cargammgd":"1\\u00e9"}]',
+        '[{"x":[{"val_cargaglobal":7},"\\"val_cargaglobal\\": 8"],"val_cargaglobal":1.0E2}, {"cod_areacarga":"{B"}]',
+        '[{"cod_areacarga":"C","x":{"val_cargaglobal":7}}]',
+    ]
+    files = spark.createDataFrame([(str(i), c) for i, c in enumerate(contents)], "file_path string, content string")
+    records = with_elements(files).selectExpr("file_path", "posexplode(elements) as (at, e)")
+    from pyspark.sql import functions as F
+
+    fields = [field_text(F.col("e"), n) for n in ("cod_areacarga", "val_cargaglobal", "val_cargammgd")]
+    rows = records.orderBy("file_path", "at").select(*fields, has_key(F.col("e"), "val_cargaglobal")).collect()
+    assert [tuple(r) for r in rows] == [
+        ("A", "100.50", "1é", True), (None, "1.0E2", None, True), ("{B", None, None, False), ("C", None, None, False)
+    ]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import pytest
 
 from gridwx.plans import gold, ingest, silver_load, silver_weather
 
-from conftest import assert_same_rows, duck, rows_of
+from table_checks import assert_same_rows, duck, rows_of
 
 CASES = [
     ("silver_load", silver_load.silver_load, silver_load.SILVER_LOAD_ROWS_SQL),
@@ -29,9 +30,8 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name, query, sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, scale, name, query, sql):
-    from conftest import data_root
 
-    tables = data_root() + "/" + scale
+    tables = os.environ["TEST_DATA_DIR"] + "/" + scale
     df = query(spark, tables)
     expected = duck(tables).sql(sql)
     assert [c.lower() for c in expected.columns] == [c.lower() for c in df.columns], name

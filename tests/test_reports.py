@@ -10,7 +10,7 @@ from gridwx.operators import reports
 from gridwx.plans import dashboard
 from gridwx.plans.gold import GoldPlan
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 
 
 def pearson(x, y):

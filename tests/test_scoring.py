@@ -11,7 +11,7 @@ from gridwx import schemas
 from gridwx.operators import scoring
 from gridwx.plans.gold import GoldPlan
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 
 SCORE_CASES = [
     ((0, 0, 0, 0, 0), 0, "BAIXO"),

@@ -18,7 +18,7 @@ from gridwx.plans.gold import GoldPlan, materialize_gold_tables
 from gridwx.sources import raw
 from gridwx.sources.landing import expand_archives, land_payloads
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 
 
 def test_materialize_round_trip_and_rerun(spark, sf0001, scratch_dir):

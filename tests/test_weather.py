@@ -3,6 +3,7 @@ pure-Python parser compared with the Spark job on the test tables."""
 
 from __future__ import annotations
 
+import os
 import datetime as dt
 import re
 import unicodedata
@@ -15,7 +16,7 @@ from gridwx.operators import rollups
 from gridwx.plans import silver_weather as sw
 from gridwx.sources import station_files as sf
 
-from conftest import assert_same_rows, rows_of
+from table_checks import assert_same_rows, rows_of
 
 # A made-up station file (invented names and values) in the accented layout.
 STATION = (
@@ -224,9 +225,8 @@ def brute_force_silver(tables_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_silver_weather_matches_brute_force(spark, scale):
-    from conftest import data_root
 
-    tables = data_root() + "/" + scale
+    tables = os.environ["TEST_DATA_DIR"] + "/" + scale
     got = rows_of(sw.silver_weather_frame(sw.raw.station_files(spark, tables), sw.raw.state_areas(spark, tables)))
     assert_same_rows(got, brute_force_silver(tables), rel=0)
 
