@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gridwx import schemas
 from gridwx.operators import quality, scoring
@@ -20,7 +19,7 @@ from gridwx.operators.joins import partition_filter
 from gridwx.plans.silver_load import CRITICAL_COLUMNS, typed_records
 from gridwx.session import require_utc
 from gridwx.sources.load_landings import flat_records, non_array_files
-from gridwx.sources.tables import checkpointed, overwrite_partitions, read_typed, write_partitioned
+from gridwx.sources.tables import checkpointed, overwrite_partitions, read_existing, read_typed, write_partitioned
 
 # Daily columns that scoring needs, all carried by the scored table itself.
 SCORING_INPUT = tuple(
@@ -62,13 +61,6 @@ def refresh_scored_table(spark: SparkSession, path: str, new_days: DataFrame, mo
     return read_scored(spark, path)
 
 
-def _existing_silver(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_typed(spark, path, schemas.SILVER_LOAD)
-    except AnalysisException:
-        return None
-
-
 def merge_load_batch(spark: SparkSession, path: str, batch: DataFrame) -> int:
     """Upsert landed load files ``batch`` into the Silver load table at ``path``.
 
@@ -92,7 +84,7 @@ def merge_load_batch(spark: SparkSession, path: str, batch: DataFrame) -> int:
     if not counts["n"]:
         return 0
     parts = list(schemas.SILVER_LOAD_PARTITIONS)
-    existing = _existing_silver(spark, path)
+    existing = read_existing(spark, path, schemas.SILVER_LOAD)
     if existing is None:
         winners = keep_winner(records, schemas.SILVER_LOAD_KEY, load_winner_order())
         write_partitioned(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 def _spread(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
     """Group rows by partition value before a partitioned write, splitting hot values.
@@ -40,6 +41,18 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def read_existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been stored there; other errors are raised."""
+    try:
+        df = read_typed(spark, path, schema)
+        df.schema  # resolves the path
+        return df
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def materialize_table(
     df: DataFrame,
     name: str,

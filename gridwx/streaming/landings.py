@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from gridwx import schemas
 from gridwx.functions.paths import decoded_uri_path, relative_to
+from gridwx.functions.times import month_key, year_key
 from gridwx.operators import rollups
 from gridwx.operators.dedup import keep_winner, weather_winner_order
 from gridwx.operators.joins import partition_filter
@@ -24,9 +24,9 @@ from gridwx.plans import refresh
 from gridwx.plans.silver_load import read_silver_load, typed_records
 from gridwx.plans.silver_weather import kept_rows
 from gridwx.sources.station_files import file_index
-from gridwx.session import require_utc
+from gridwx.session import fresh_dir, require_utc
 from gridwx.sources.load_landings import flat_records
-from gridwx.sources.tables import checkpointed, overwrite_partitions, read_typed, write_partitioned
+from gridwx.sources.tables import checkpointed, overwrite_partitions, read_existing, write_partitioned
 
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -95,15 +95,6 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        df = read_typed(spark, path, schema)
-        df.schema  # resolves the path
-        return df
-    except AnalysisException:
-        return None
-
-
 # ----------------------------------------------------------------- load files
 
 
@@ -125,36 +116,57 @@ def start_silver_load_stream(
     return _run(load_landing_stream(spark, root, max_files_per_trigger, options), handle, checkpoint, available_now)
 
 
-def update_daily_load(spark: SparkSession, silver_path: str, daily_path: str, batch: DataFrame) -> None:
-    """Merge a batch of landed load files into Silver, then recompute its touched days in the daily table.
+TOUCHED_DAYS = T.StructType([T.StructField("area_carga", T.StringType()), T.StructField("data_referencia", T.DateType())])
 
-    Touched days are the publisher days of the batch's records and of the stored
-    rows those records may supersede; each is recomputed from the merged Silver
-    rows, and only the (ano, mes) partitions holding them are rewritten.
-    """
+
+def _touched_days(spark: SparkSession, silver_path: str, batch: DataFrame) -> DataFrame:
+    """Publisher days of the batch's records and of the stored rows those records may supersede."""
     records = typed_records(flat_records(batch)).select("area_carga", "referencia_utc", "data_referencia")
-    keys = records.select("area_carga", "referencia_utc").distinct()
-    before = _read_or_none(spark, silver_path, schemas.SILVER_LOAD)
     touched = records.select("area_carga", "data_referencia")
+    before = read_existing(spark, silver_path, schemas.SILVER_LOAD)
     if before is not None:
-        touched = touched.unionByName(
-            before.join(keys, ["area_carga", "referencia_utc"], "left_semi").select("area_carga", "data_referencia")
-        )
-    touched = checkpointed(touched.distinct())
-    if refresh.merge_load_batch(spark, silver_path, batch) == 0:
+        keys = records.select("area_carga", "referencia_utc").distinct()
+        old = before.join(keys, ["area_carga", "referencia_utc"], "left_semi")
+        touched = touched.unionByName(old.select("area_carga", "data_referencia"))
+    return touched.distinct()
+
+
+def update_daily_load(
+    spark: SparkSession, silver_path: str, daily_path: str, batch: DataFrame, touched_path: str | None = None
+) -> None:
+    """Merge a batch of landed load files into Silver, then recompute its touched days in the daily table.
+
+    The touched days are stored at ``touched_path`` before Silver changes: a batch that
+    is replayed after a stop between the two writes can no longer find the days whose
+    rows it has superseded, and takes them from there. Only the (ano, mes) partitions
+    of touched days are rewritten, unless one of them loses its last day.
+    """
+    touched_path = touched_path or fresh_dir(spark, "touched-days")
+    touched = read_existing(spark, touched_path + "/days", TOUCHED_DAYS)
+    if touched is None:
+        _touched_days(spark, silver_path, batch).write.mode("overwrite").parquet(touched_path + "/days")
+        touched = read_existing(spark, touched_path + "/days", TOUCHED_DAYS)
+    refresh.merge_load_batch(spark, silver_path, batch)
+    if read_existing(spark, silver_path, schemas.SILVER_LOAD) is None:
         return
     silver = read_silver_load(spark, silver_path)
     days = rollups.daily_load(silver.join(touched, ["area_carga", "data_referencia"], "left_semi"))
-    existing = _read_or_none(spark, daily_path, schemas.DAILY_LOAD)
+    existing = read_existing(spark, daily_path, schemas.DAILY_LOAD)
     if existing is None:
         write_partitioned(days, daily_path, schemas.GOLD_PARTITIONS)
         return
-    parts = days.select("ano", "mes").distinct()
+    months = [year_key(F.col("data_referencia")).alias("ano"), month_key(F.col("data_referencia")).alias("mes")]
+    parts = touched.select(*months).distinct()
     cond = partition_filter(parts, ("ano", "mes"))
     in_parts = existing.where(cond) if cond is not None else existing.join(parts, ["ano", "mes"], "left_semi")
-    kept = in_parts.join(touched, ["area_carga", "data_referencia"], "left_anti")
-    result = checkpointed(kept.unionByName(days))
-    overwrite_partitions(result, daily_path, schemas.GOLD_PARTITIONS)
+    others = lambda rows: rows.join(touched, ["area_carga", "data_referencia"], "left_anti")
+    result = checkpointed(others(in_parts).unionByName(days))
+    emptied = in_parts.select("ano", "mes").distinct().join(result, ["ano", "mes"], "left_anti")
+    if emptied.limit(1).count():
+        # replacing partitions can't leave one empty
+        write_partitioned(checkpointed(others(existing).unionByName(days)), daily_path, schemas.GOLD_PARTITIONS)
+    else:
+        overwrite_partitions(result, daily_path, schemas.GOLD_PARTITIONS)
 
 
 def start_daily_load_stream(
@@ -171,7 +183,8 @@ def start_daily_load_stream(
     require_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_daily_load(batch.sparkSession, silver_path, daily_path, batch)
+        touched_path = f"{daily_path.rstrip('/')}_touched/batch={batch_id}"
+        update_daily_load(batch.sparkSession, silver_path, daily_path, batch, touched_path)
 
     return _run(load_landing_stream(spark, root, max_files_per_trigger, options), handle, checkpoint, available_now)
 
@@ -193,7 +206,7 @@ def merge_station_batch(
     later line.
     """
     require_utc(spark)
-    old_registry = _read_or_none(spark, registry_path, REGISTRY_SCHEMA)
+    old_registry = read_existing(spark, registry_path, REGISTRY_SCHEMA)
     batch_latest = (
         file_index(batch.select("file_path"))
         .where(F.col("ano").isNotNull() & F.col("stamp").isNotNull())
@@ -210,7 +223,7 @@ def merge_station_batch(
     current = idx.join(latest, (idx["ano"] == latest["ano"]) & (idx["stamp"] == latest["latest_stamp"]), "left_semi")
     rows = kept_rows(current.select(*batch.columns), state_areas)
 
-    existing = _read_or_none(spark, silver_path, schemas.SILVER_WEATHER)
+    existing = read_existing(spark, silver_path, schemas.SILVER_WEATHER)
     if existing is not None:
         src_ano = F.regexp_extract("_source_file", r"(?:^|/)ano=([^/]*)", 1)
         src_stamp = F.regexp_extract("_source_file", r"(?:^|/)ingestion_timestamp=([^/]*)", 1)
