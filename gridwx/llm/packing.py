@@ -18,7 +18,7 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 #: Partly filled windows that a task holds before it pours them together.
 MAX_OPEN = 4096
 
-_EMIT_TOKENS = 1 << 20
+_EMIT_TOKENS = 1 << 18
 
 
 class SumOfSquaresPacker:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from gridwx.llm.words import WHITE_SPACE, HashIndex, TextSlice, prefix_hash, range_hash, runs, sorted_distinct, text_slices
 
 #: Chunks a worker remembers; the memory starts afresh when they are exceeded.
-MAX_CHUNKS = 1 << 19
+MAX_CHUNKS = 1 << 18
 
 #: UTF-8 forms of the white space outside ASCII; a text that has any is encoded whole.
 _WIDE_SPACES = tuple(
@@ -34,15 +34,13 @@ class BpeEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():  # such a vocabulary spells each byte as one character
-            self._bytes_of[i] = len(token)
+        # such a vocabulary spells each byte as one character
+        self.bytes_of = np.fromiter(map(len, self.vocabulary()), np.int64)
         self._forget()
 
     def _forget(self) -> None:
         self._known = HashIndex(MAX_CHUNKS)
-        self._ids = np.zeros(1 << 21, np.int32)
+        self._ids = np.zeros(1 << 20, np.int32)
         self._starts = np.zeros(MAX_CHUNKS + 1, np.int64)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -53,7 +51,7 @@ class BpeEncoder:
         lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
         joined = [b"".join(chunks[i : i + 64]).decode() for i in range(0, len(chunks), 64)]
         ids = np.array([i for x in self._encode(joined) for i in x], np.int32)
-        ends = np.searchsorted(np.cumsum(self._bytes_of[ids]), np.cumsum(lengths)) + 1
+        ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum(lengths)) + 1
         return ids, np.diff(ends, prepend=0)
 
     def _learn(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
@@ -114,8 +112,8 @@ class BpeEncoder:
 
     def vocabulary(self) -> list[str]:
         """The spelling of each id."""
-        by_id = {i: t for t, i in self._tokenizer.get_vocab(with_added_tokens=True).items()}
-        return [by_id.get(i, "") for i in range(max(by_id) + 1)]
+        size = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        return [self._tokenizer.id_to_token(i) or "" for i in range(size)]
 
     def encode(self, texts: pa.Array):
         """Yield (first row, ids, ranges) for consecutive slices of a string column."""

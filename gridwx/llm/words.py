@@ -100,6 +100,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[TextS
         hi = max(lo + 1, int(np.searchsorted(ofs, ofs[lo] + max_bytes, "right")) - 1)
         yield TextSlice(lo, hi, raw[ofs[lo] : ofs[hi]], ofs[lo : hi + 1] - ofs[lo])
         lo = hi
+    pa.default_memory_pool().release_unused()  # a worker lives on between tasks, and others need the memory
 
 
 def prefix_hash(data: np.ndarray, fold_case: bool) -> np.ndarray:
