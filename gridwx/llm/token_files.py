@@ -69,7 +69,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("part_start"))
-    return stored.join(starts, "part").select(
+    return stored.join(F.broadcast(starts), "part").select(
         "doc_id", (F.col("part_start") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
     )
 
