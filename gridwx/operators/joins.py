@@ -64,3 +64,12 @@ def partition_filter(keys: DataFrame, columns, max_rows: int = LOOKUP_MAX_ROWS):
     packed = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols])
     values = ["\u0001".join("\u0000" if v is None else str(v) for v in r) for r in rows]
     return packed.isin(*values)
+
+
+def in_partitions(table: DataFrame, keys: DataFrame, columns) -> DataFrame:
+    """Rows of a partitioned table in the partitions listed in ``keys``: a literal partition
+    filter where they are few enough, else a semi-join."""
+    cond = partition_filter(keys, columns)
+    if cond is not None:
+        return table.where(cond)
+    return table.join(keys.select(*columns).distinct(), list(columns), "left_semi")

@@ -7,11 +7,11 @@ combine), which keeps a hot area's many readings from reaching one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwx import schemas
-from gridwx.functions.stats import exact_mean, exact_sum, safe_ratio
+from gridwx.functions.stats import exact_mean, exact_sum, nearest_rank, safe_ratio
 from gridwx.functions.times import month_key, year_key
 
 DAY_KEY = ("area_carga", "data_referencia")
@@ -111,3 +111,74 @@ def join_coverage(load_days: DataFrame, weather_days: DataFrame) -> DataFrame:
         F.count_if(~has_load & has_weather).cast("long").alias("weather_only_days"),
         F.count_if(has_load & has_weather).cast("long").alias("joined_days"),
     )
+
+
+def daily_peak_conditions(silver_load: DataFrame, silver_weather: DataFrame) -> DataFrame:
+    """Per area and publisher day: its peak load, and the area's weather in that clock hour.
+
+    The earliest of equal peaks counts. The hour may lie on the next UTC day. Readings
+    without an air temperature count nowhere; a day without weather has no stations and
+    NULL means. Weather is reduced to area-hours before the join.
+    """
+    order = F.struct("carga_global_mwmed", -F.unix_micros("referencia_utc"))
+    reading = F.struct("referencia_utc", "carga_global_mwmed", "carga_mmgd_mwmed")
+    peaks = silver_load.groupBy(*DAY_KEY).agg(F.max_by(reading, order).alias("peak"))
+    peaks = peaks.withColumn("hour", F.date_trunc("hour", "peak.referencia_utc"))
+    hours = (
+        valid_observations(silver_weather)
+        .groupBy("area_carga", F.date_trunc("hour", "data_hora_utc").alias("hour"))
+        .agg(
+            F.count_distinct("codigo_estacao").alias("stations"),
+            exact_mean("temperatura_ar_c").alias("temperatura_media_c"),
+            exact_mean("umidade_relativa_pct").alias("umidade_media_pct"),
+            exact_mean("radiacao_global_kj_m2").alias("radiacao_media_kj_m2"),
+        )
+    )
+    return peaks.join(hours, ["area_carga", "hour"], "left").select(
+        *DAY_KEY,
+        F.col("peak.referencia_utc").alias("pico_utc"),
+        F.col("peak.carga_global_mwmed").alias("carga_maxima_mwmed"),
+        F.col("peak.carga_mmgd_mwmed").alias("carga_mmgd_mwmed"),
+        F.coalesce("stations", F.lit(0)).cast("long").alias("qtd_estacoes"),
+        "temperatura_media_c",
+        "umidade_media_pct",
+        "radiacao_media_kj_m2",
+    )
+
+
+def area_month_profile(silver_weather: DataFrame) -> DataFrame:
+    """Per area and month of valid readings: temperature percentiles (nearest rank) and rain.
+
+    Percentiles come from the number of readings at each temperature, so a month's
+    readings never meet in one task.
+    """
+    month = ["area_carga", "ano", "mes"]
+    valid = _with_partition_keys(valid_observations(silver_weather))
+    rain = F.coalesce("precipitacao_total_mm", F.lit(0.0))
+    # one row per station and temperature, which both branches below share
+    counted = valid.groupBy(*month, "codigo_estacao", "temperatura_ar_c").agg(F.count(F.lit(1)).alias("n"), exact_sum(rain).alias("rain"))
+    totals = counted.groupBy(*month).agg(
+        F.sum("n").alias("qtd_observacoes"),
+        F.count_distinct("codigo_estacao").alias("qtd_estacoes"),
+        exact_sum("rain").alias("precipitacao_total_mm"),
+    )
+    values = counted.groupBy(*month, "temperatura_ar_c").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*month)
+    ranked = values.select(
+        *month,
+        "temperatura_ar_c",
+        F.sum("n").over(whole.orderBy("temperatura_ar_c").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+        F.sum("n").over(whole).alias("total"),
+    )
+    at = lambda p: F.min(F.when(F.col("upto") >= nearest_rank(p, F.col("total")), F.col("temperatura_ar_c")))
+    percentiles = ranked.groupBy(*month).agg(*[at(f"0.{p}").alias(f"p{p}_temperatura_c") for p in (10, 50, 90)])
+    return totals.join(percentiles, month).select(
+        *month,
+        "qtd_observacoes",
+        "qtd_estacoes",
+        "p10_temperatura_c",
+        "p50_temperatura_c",
+        "p90_temperatura_c",
+        "precipitacao_total_mm",
+        (F.col("precipitacao_total_mm") / F.col("qtd_estacoes")).alias("precipitacao_por_estacao_mm"),
+    )

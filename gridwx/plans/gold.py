@@ -19,7 +19,7 @@ from gridwx.plans.silver_load import SILVER_LOAD_SQL, silver_load_frame
 from gridwx.plans.silver_weather import silver_weather_frame
 from gridwx.session import fresh_dir, require_utc
 from gridwx.sources import raw
-from gridwx.sources.tables import materialize_table, scan_table
+from gridwx.sources.tables import materialize_table, read_typed, scan_table
 
 # Stored Gold tables, in dependency order.
 GOLD_TABLES = (
@@ -72,22 +72,42 @@ class GoldPlan:
         return scoring.critical_days(self.joined, self.threshold_mode)
 
 
+class StoredGold:
+    """The Gold layers as :func:`materialize_gold_tables` has stored them under ``location``.
+
+    Has the daily tables of :class:`GoldPlan` and reads nothing but the stored files.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        require_utc(spark)
+        for name, attr, schema in GOLD_TABLES:
+            setattr(self, attr, read_typed(spark, f"{location.rstrip('/')}/{name}", schema))
+
+
+def _stored(spark: SparkSession, tables_dir: str, attr: str) -> DataFrame:
+    """Store one Gold table under its name in the shared folder and read it back."""
+    name, _, schema = next(t for t in GOLD_TABLES if t[1] == attr)
+    location = fresh_dir(spark, "gold") + "/" + name
+    materialize_table(getattr(GoldPlan(spark, tables_dir), attr), name, location, schemas.GOLD_PARTITIONS)
+    return scan_table(spark, name, schema)
+
+
 # ---------------------------------------------------------------- entry points
 
 
 def gold_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per load area and publisher day: counts, first and last instant, load statistics."""
-    return GoldPlan(spark, tables_dir).daily_load
+    return _stored(spark, tables_dir, "daily_load")
 
 
 def gold_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per load area and UTC day over valid readings: counts, temperature, humidity, rain, wind."""
-    return GoldPlan(spark, tables_dir).daily_weather
+    return _stored(spark, tables_dir, "daily_weather")
 
 
 def gold_load_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily load joined with daily weather per area and day, with load per degree."""
-    return GoldPlan(spark, tables_dir).joined
+    return _stored(spark, tables_dir, "joined")
 
 
 def join_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +128,18 @@ def approx_area_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def critical_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every joined area-day scored 0-100 against its area's nearest-rank thresholds."""
-    return GoldPlan(spark, tables_dir).scored
+    return _stored(spark, tables_dir, "scored")
+
+
+def daily_peak_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each area's daily peak load occurred, and the weather of that hour."""
+    plan = GoldPlan(spark, tables_dir)
+    return rollups.daily_peak_conditions(plan.silver_load, plan.silver_weather)
+
+
+def weather_area_month_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature percentiles and rain per area and month, as a seasonal baseline."""
+    return rollups.area_month_profile(GoldPlan(spark, tables_dir).silver_weather)
 
 
 def monthly_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

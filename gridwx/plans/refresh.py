@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridwx import schemas
 from gridwx.operators import quality, scoring
 from gridwx.operators.dedup import keep_winner, load_winner_order
-from gridwx.operators.joins import partition_filter
+from gridwx.operators.joins import in_partitions
 from gridwx.plans.silver_load import CRITICAL_COLUMNS, typed_records
 from gridwx.session import require_utc
 from gridwx.sources.load_landings import flat_records, non_array_files
@@ -46,16 +46,13 @@ def refresh_scored_table(spark: SparkSession, path: str, new_days: DataFrame, mo
     """
     require_utc(spark)
     stored = read_scored(spark, path)
-    new = new_days.select(*SCORING_INPUT)
+    new = checkpointed(new_days.select(*SCORING_INPUT))
     areas = new.select("area_carga").distinct()
     old = stored.join(areas, "area_carga", "left_semi").select(*SCORING_INPUT)
     old = old.join(new.select("area_carga", "data_referencia"), ["area_carga", "data_referencia"], "left_anti")
     days = old.unionByName(new)
-    rescored = scoring.critical_days(days, mode)
-    touched = rescored.select("ano", "mes").distinct()
-    cond = partition_filter(touched, ("ano", "mes"))
-    others = stored.join(areas, "area_carga", "left_anti")
-    kept = others.where(cond) if cond is not None else others.join(touched, ["ano", "mes"], "left_semi")
+    rescored = checkpointed(scoring.critical_days(days, mode))
+    kept = in_partitions(stored, rescored, schemas.GOLD_PARTITIONS).join(areas, "area_carga", "left_anti")
     result = checkpointed(rescored.unionByName(kept))
     overwrite_partitions(result, path, schemas.GOLD_PARTITIONS)
     return read_scored(spark, path)
@@ -93,10 +90,7 @@ def merge_load_batch(spark: SparkSession, path: str, batch: DataFrame) -> int:
             schemas.SILVER_LOAD_PARTITIONS,
         )
         return int(counts["n"])
-    touched = records.select(*parts).distinct()
-    cond = partition_filter(touched, parts)
-    in_touched = existing.where(cond) if cond is not None else existing.join(touched, parts, "left_semi")
-    old = in_touched.withColumn("position", F.lit(None).cast("int"))
+    old = in_partitions(existing, records, parts).withColumn("position", F.lit(None).cast("int"))
     both = old.unionByName(records.select(*schemas.names(schemas.SILVER_LOAD), "position"))
     winners = keep_winner(both, schemas.SILVER_LOAD_KEY, load_winner_order())
     result = checkpointed(winners.select(*schemas.names(schemas.SILVER_LOAD)))

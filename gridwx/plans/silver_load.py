@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gridwx import schemas
 from gridwx.functions.numbers import coerce_numeric
+from gridwx.functions.stats import exact_mean, safe_ratio
 from gridwx.functions.times import month_key, parse_iso_date, parse_iso_instant, parse_stamp, year_key
 from gridwx.operators import quality
 from gridwx.operators.dedup import keep_winner, load_winner_order
@@ -406,3 +407,47 @@ SELECT file_path,
        END AS n_distinct_instants
 FROM load_landings
 """
+
+
+def revision_impact(landings: DataFrame) -> DataFrame:
+    """Per area and day: the first landed file's readings beside those that won in the end.
+
+    The first file is the one modified earliest, whatever its ingestion stamp says.
+    Within a file, the later of repeated records counts.
+    """
+    day = ["area_carga", "data_referencia"]
+    records = typed_records(flat_records(landings))
+    once = keep_winner(records, ["_source_file", *schemas.SILVER_LOAD_KEY], [F.desc("position")])
+    figures = lambda kind: [
+        F.count(F.lit(1)).alias(f"{kind}_readings"),
+        exact_mean("carga_global_mwmed").alias(f"{kind}_mean_mwmed"),
+        F.max("carga_global_mwmed").alias(f"{kind}_peak_mwmed"),
+    ]
+    per_file = once.groupBy("_source_file", *day).agg(*figures("first"))
+    times = landings.select(F.col("file_path").alias("_source_file"), "modified_at")
+    first = F.struct("_source_file", "first_readings", "first_mean_mwmed", "first_peak_mwmed")
+    landed = (
+        per_file.join(times, "_source_file")
+        .groupBy(*day)
+        .agg(F.count(F.lit(1)).alias("n_landings"), F.min_by(first, F.struct("modified_at", "_source_file")).alias("f"))
+    )
+    winning = silver_load_frame(landings).groupBy(*day).agg(*figures("winning"))
+    return winning.join(landed, day).select(
+        *day,
+        "n_landings",
+        F.col("f._source_file").alias("first_file"),
+        "f.first_readings",
+        "winning_readings",
+        "f.first_mean_mwmed",
+        "winning_mean_mwmed",
+        safe_ratio(F.col("winning_mean_mwmed"), F.col("f.first_mean_mwmed")).alias("mean_ratio"),
+        "f.first_peak_mwmed",
+        "winning_peak_mwmed",
+        safe_ratio(F.col("winning_peak_mwmed"), F.col("f.first_peak_mwmed")).alias("peak_ratio"),
+    )
+
+
+def load_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each day's mean and peak load changed between its first and its winning landing."""
+    require_utc(spark)
+    return revision_impact(raw.load_landings(spark, tables_dir))

@@ -167,20 +167,23 @@ def weather_duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
     """Station hours held by more than one row: rows, files, winning file, whether readings differ."""
     require_utc(spark)
     rows = kept_rows(*_inputs(spark, tables_dir))
-    readings = F.struct(*[F.col(m) for m in schemas.WEATHER_MEASURES])
+    changed = F.lit(False)
+    for m in schemas.WEATHER_MEASURES:
+        some_null = (F.count(m) > 0) & (F.count(m) < F.count(F.lit(1)))
+        changed = changed | some_null | F.coalesce(F.min(m) != F.max(m), F.lit(False))
     per_key = rows.groupBy(*schemas.SILVER_WEATHER_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("_source_file").alias("n_files"),
-        F.max(F.struct("_source_file", "line_no")).alias("winner"),
-        F.count_distinct(F.to_json(readings)).alias("n_variants"),
+        F.max("_source_file").alias("winning_file"),
+        changed.alias("changed"),
     )
     return per_key.where(F.col("n_rows") > 1).select(
         "codigo_estacao",
         "data_hora_utc",
         F.col("n_rows").cast("long"),
         F.col("n_files").cast("long"),
-        F.col("winner._source_file").alias("winning_file"),
-        (F.col("n_variants") > 1).alias("changed"),
+        "winning_file",
+        "changed",
     )
 
 

@@ -5,14 +5,12 @@ Requests are rows of a DataFrame (one per month window, or per archive year);
 partition count bounds the number of concurrent requests and no payload
 passes through the driver. A transport is any picklable object with
 ``get(url, params) -> (status, body_bytes)``: :class:`HttpTransport` talks to
-the network, :class:`FolderTransport` answers from files (for offline replays
-and tests).
+the network.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
@@ -44,35 +42,6 @@ class HttpTransport:
             return err.code, err.read()
 
 
-class FolderTransport:
-    """Answers from files under ``root``.
-
-    Load windows: ``<root>/area=<A>/day=<YYYY-MM-DD>.json`` holds one day's
-    records as a JSON array; a window's answer is the concatenation of its days
-    (an empty array when none exists). Archives: the URL's last path segment is
-    a file name under ``root``; a missing file answers 404.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def get(self, url: str, params: dict | None = None) -> tuple[int, bytes]:
-        if params and "cod_areacarga" in params:
-            days = pd.date_range(params["dat_inicio"], params["dat_fim"], freq="D")
-            records: list = []
-            for day in days:
-                path = os.path.join(self.root, f"area={params['cod_areacarga']}", f"day={day.date()}.json")
-                if os.path.exists(path):
-                    with open(path, encoding="utf-8") as fh:
-                        records.extend(json.load(fh))
-            return 200, json.dumps(records).encode("utf-8")
-        path = os.path.join(self.root, url.rstrip("/").rsplit("/", 1)[-1])
-        if not os.path.exists(path):
-            return 404, b""
-        with open(path, "rb") as fh:
-            return 200, fh.read()
-
-
 FETCHED_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),

@@ -48,6 +48,25 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def write_file(root: str, name: str, data: bytes) -> None:
+    """Write one file below ``root``, on the file system that it names, making its folder."""
+    fs, base = _filesystem(root)
+    path = base.rstrip("/") + "/" + name
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(data)
+
+
+def read_file(root: str, name: str) -> bytes | None:
+    """Content of a file below ``root``, or None without such a file."""
+    fs, base = _filesystem(root)
+    try:
+        with fs.open_input_stream(base.rstrip("/") + "/" + name) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
 def landing_plan(payloads: DataFrame) -> DataFrame:
     """Where each payload lands: folder values, relative path, record count.
 
@@ -104,6 +123,10 @@ def land_payloads(payloads: DataFrame, target: str) -> DataFrame:
     return plan.mapInPandas(write, LANDED_SCHEMA)
 
 
+#: Bytes of unpacked members that a task holds before it hands them on.
+MEMBER_BATCH_BYTES = 32 << 20
+
+
 def archive_rows(archives: DataFrame) -> DataFrame:
     """(ano, ingestion_timestamp, content) per archive from a table of archive files
     named ``.../ano=<year>/ingestion_timestamp=<stamp>/<name>.zip``."""
@@ -123,19 +146,19 @@ def expand_archives(archives: DataFrame, partitions: int | None = None) -> DataF
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = {"ano": [], "ingestion_timestamp": [], "member_name": [], "n_bytes": [], "content": []}
             for ano, stamp, blob in zip(pdf["ano"], pdf["ingestion_timestamp"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(bytes(blob))) as zf:
+                with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+                    waiting: list[tuple] = []
                     for info in zf.infolist():
                         if info.is_dir():
                             continue
                         data = zf.read(info)
-                        out["ano"].append(ano)
-                        out["ingestion_timestamp"].append(stamp)
-                        out["member_name"].append(info.filename.rsplit("/", 1)[-1])
-                        out["n_bytes"].append(len(data))
-                        out["content"].append(data)
-            yield pd.DataFrame(out)
+                        waiting.append((ano, stamp, info.filename.rsplit("/", 1)[-1], len(data), data))
+                        if sum(row[3] for row in waiting) >= MEMBER_BATCH_BYTES:
+                            yield pd.DataFrame(waiting, columns=MEMBER_SCHEMA.names)
+                            waiting = []
+                    if waiting:
+                        yield pd.DataFrame(waiting, columns=MEMBER_SCHEMA.names)
 
     members = archives.select("ano", "ingestion_timestamp", "content").mapInPandas(expand, MEMBER_SCHEMA)
     if partitions:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from gridwx.functions.paths import decoded_uri_path
+
+
 def _spread(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
     """Group rows by partition value before a partitioned write, splitting hot values.
 
@@ -36,6 +39,23 @@ def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) ->
     ).parquet(path)
 
 
+def replace_partitions(df: DataFrame, stored: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Put ``df`` in place of ``stored``, which holds whole partitions of the table at ``path``.
+
+    A dynamic overwrite replaces only partitions it has rows for. One that ``df`` leaves
+    without rows gets an empty file instead. Other partitions are not touched. ``df`` must
+    not read the table any more.
+    """
+    spark, keys = df.sparkSession, list(partitions)
+    folder = F.regexp_replace(decoded_uri_path(F.col("_metadata.file_path")), "/[^/]*$", "")
+    before = stored.select(*keys, folder.alias("_folder")).distinct()
+    emptied = before.join(df.select(*keys), keys, "left_anti").select("_folder").collect()
+    overwrite_partitions(df, path, partitions)
+    nothing = spark.createDataFrame([], T.StructType([f for f in stored.schema.fields if f.name not in keys]))
+    for row in emptied:
+        nothing.write.mode("overwrite").parquet(row["_folder"])
+
+
 def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table with its declared schema (so mes stays '01', not 1)."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
@@ -62,9 +82,11 @@ def materialize_table(
     """Store ``df`` as the named table ``name``: Snappy Parquet at ``location``, partitioned.
 
     Earlier content of the table and its location is replaced; running it twice
-    leaves the same table.
+    leaves the same table. The rows are computed before the earlier table is dropped,
+    so that a failure among them leaves it as it was.
     """
     spark = df.sparkSession
+    df = checkpointed(df)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     (
         _spread(df, partitions)

@@ -10,23 +10,22 @@ failure merges to the same table, because every merge is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridwx import schemas
-from gridwx.functions.paths import decoded_uri_path, relative_to
+from gridwx.functions.paths import decoded_uri_path, relative_to, segment_value
 from gridwx.functions.times import month_key, year_key
 from gridwx.operators import rollups
-from gridwx.operators.dedup import keep_winner, weather_winner_order
-from gridwx.operators.joins import partition_filter
+from gridwx.operators.joins import in_partitions
 from gridwx.plans import refresh
 from gridwx.plans.silver_load import read_silver_load, typed_records
-from gridwx.plans.silver_weather import kept_rows
+from gridwx.plans.silver_weather import deduplicate, kept_rows
 from gridwx.sources.station_files import file_index
 from gridwx.session import fresh_dir, require_utc
 from gridwx.sources.load_landings import flat_records
-from gridwx.sources.tables import checkpointed, overwrite_partitions, read_existing, write_partitioned
+from gridwx.sources.tables import checkpointed, overwrite_partitions, read_existing, replace_partitions, write_partitioned
 
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -139,7 +138,7 @@ def update_daily_load(
     The touched days are stored at ``touched_path`` before Silver changes: a batch that
     is replayed after a stop between the two writes can no longer find the days whose
     rows it has superseded, and takes them from there. Only the (ano, mes) partitions
-    of touched days are rewritten, unless one of them loses its last day.
+    of touched days are rewritten.
     """
     touched_path = touched_path or fresh_dir(spark, "touched-days")
     touched = read_existing(spark, touched_path + "/days", TOUCHED_DAYS)
@@ -156,17 +155,9 @@ def update_daily_load(
         write_partitioned(days, daily_path, schemas.GOLD_PARTITIONS)
         return
     months = [year_key(F.col("data_referencia")).alias("ano"), month_key(F.col("data_referencia")).alias("mes")]
-    parts = touched.select(*months).distinct()
-    cond = partition_filter(parts, ("ano", "mes"))
-    in_parts = existing.where(cond) if cond is not None else existing.join(parts, ["ano", "mes"], "left_semi")
-    others = lambda rows: rows.join(touched, ["area_carga", "data_referencia"], "left_anti")
-    result = checkpointed(others(in_parts).unionByName(days))
-    emptied = in_parts.select("ano", "mes").distinct().join(result, ["ano", "mes"], "left_anti")
-    if emptied.limit(1).count():
-        # replacing partitions can't leave one empty
-        write_partitioned(checkpointed(others(existing).unionByName(days)), daily_path, schemas.GOLD_PARTITIONS)
-    else:
-        overwrite_partitions(result, daily_path, schemas.GOLD_PARTITIONS)
+    in_parts = in_partitions(existing, touched.select(*months), schemas.GOLD_PARTITIONS)
+    others = in_parts.join(touched, ["area_carga", "data_referencia"], "left_anti")
+    replace_partitions(checkpointed(others.unionByName(days)), in_parts, daily_path, schemas.GOLD_PARTITIONS)
 
 
 def start_daily_load_stream(
@@ -191,65 +182,67 @@ def start_daily_load_stream(
 
 # -------------------------------------------------------------- station files
 
-REGISTRY_SCHEMA = T.StructType([T.StructField("ano", T.StringType()), T.StructField("latest_stamp", T.StringType())])
+SNAPSHOTS = T.StructType(
+    [T.StructField("ano", T.StringType()), T.StructField("stamp", T.StringType()), T.StructField("batch", T.LongType())]
+)
+ARRIVED_ROWS = T.StructType(
+    [*schemas.SILVER_WEATHER.fields, T.StructField("line_no", T.IntegerType()), T.StructField("batch", T.LongType())]
+)
+MONTH = ("ano", "mes")
+
+
+def _newest(snapshots: DataFrame) -> dict[str, str]:
+    """Newest snapshot stamp of each archive year."""
+    return dict(snapshots.groupBy("ano").agg(F.max("stamp")).collect())
+
+
+def _of_snapshots(source: Column, newest: dict[str, str]) -> Column:
+    """Whether a file belongs to one of the given (archive year, stamp) snapshots."""
+    key = F.concat_ws("\u0001", segment_value(source, "ano"), segment_value(source, "ingestion_timestamp"))
+    return key.isin(*["\u0001".join(pair) for pair in newest.items()])
 
 
 def merge_station_batch(
-    spark: SparkSession, silver_path: str, registry_path: str, batch: DataFrame, state_areas: DataFrame
+    spark: SparkSession, silver_path: str, arrivals_path: str, batch: DataFrame, state_areas: DataFrame, batch_id: int
 ) -> None:
     """Merge a batch of station files into the Silver weather table.
 
-    The registry keeps each archive year's newest snapshot stamp among the files
-    arrived so far. Batch files of an older snapshot are ignored; when a newer
-    snapshot arrives, the stored rows of that year's older snapshots are removed.
-    Within a snapshot, the greater file path wins per (station, hour), then the
-    later line.
+    ``arrivals_path`` keeps what has arrived, by batch: the snapshots seen, and all rows
+    of files that were in their year's newest snapshot then, rows that lost to others
+    included. Silver is derived from it month by month, so a row can return when a newer
+    snapshot takes away the one that won over it. Only months with new rows, or with
+    rows of a snapshot that this batch replaces, are derived again. A batch that is
+    replayed after a stop at any write replaces its own arrivals and derives the same
+    months, whatever state Silver was left in.
     """
     require_utc(spark)
-    old_registry = read_existing(spark, registry_path, REGISTRY_SCHEMA)
-    batch_latest = (
-        file_index(batch.select("file_path"))
-        .where(F.col("ano").isNotNull() & F.col("stamp").isNotNull())
-        .groupBy("ano")
-        .agg(F.max("stamp").alias("latest_stamp"))
-    )
-    merged = batch_latest if old_registry is None else batch_latest.unionByName(old_registry)
-    registry = {r["ano"]: r["latest_stamp"] for r in merged.groupBy("ano").agg(F.max("latest_stamp").alias("latest_stamp")).collect()}
-    previous = {} if old_registry is None else {r["ano"]: r["latest_stamp"] for r in old_registry.collect()}
-    replaced = {ano for ano, stamp in registry.items() if ano in previous and stamp > previous[ano]}
-
-    latest = spark.createDataFrame(sorted(registry.items()), REGISTRY_SCHEMA)
-    idx = file_index(batch)
-    current = idx.join(latest, (idx["ano"] == latest["ano"]) & (idx["stamp"] == latest["latest_stamp"]), "left_semi")
-    rows = kept_rows(current.select(*batch.columns), state_areas)
-
+    snapshots_path, rows_path = f"{arrivals_path.rstrip('/')}/snapshots", f"{arrivals_path.rstrip('/')}/rows"
+    files = file_index(batch)
+    seen = files.where(F.col("ano").isNotNull() & F.col("stamp").isNotNull()).select("ano", "stamp").distinct()
+    overwrite_partitions(seen.withColumn("batch", F.lit(batch_id).cast("long")), snapshots_path, ["batch"])
+    snapshots = read_existing(spark, snapshots_path, SNAPSHOTS)
+    if snapshots is None:
+        return
+    before = _newest(snapshots.where(F.col("batch") < batch_id))
+    newest = _newest(snapshots.where(F.col("batch") <= batch_id))
+    replaced = {year: stamp for year, stamp in before.items() if newest[year] > stamp}
+
+    current = files.where(_of_snapshots(F.col("file_path"), newest)).select(*batch.columns)
+    fresh = kept_rows(current, state_areas).withColumn("batch", F.lit(batch_id).cast("long"))
+    overwrite_partitions(fresh.select(*ARRIVED_ROWS.names), rows_path, [*MONTH, "batch"])
+    arrived = read_existing(spark, rows_path, ARRIVED_ROWS)
+    if arrived is None:
+        return
+    arrived = arrived.where(F.col("batch") <= batch_id)
+    touched = arrived.where((F.col("batch") == batch_id) | _of_snapshots(F.col("_source_file"), replaced))
+    months = checkpointed(touched.select(*MONTH).distinct())
+    rows = in_partitions(arrived, months, MONTH).where(_of_snapshots(F.col("_source_file"), newest))
+    winners = checkpointed(deduplicate(rows))
     existing = read_existing(spark, silver_path, schemas.SILVER_WEATHER)
-    if existing is not None:
-        src_ano = F.regexp_extract("_source_file", r"(?:^|/)ano=([^/]*)", 1)
-        src_stamp = F.regexp_extract("_source_file", r"(?:^|/)ingestion_timestamp=([^/]*)", 1)
-        stale = F.lit(False)
-        for ano in replaced:
-            stale = stale | ((src_ano == ano) & (src_stamp < registry[ano]))
-        existing = existing.where(~stale)
-    cols = schemas.names(schemas.SILVER_WEATHER)
-    new_rows = rows.select(*cols, "line_no")
     if existing is None:
-        winners = keep_winner(new_rows, schemas.SILVER_WEATHER_KEY, weather_winner_order()).select(*cols)
         write_partitioned(winners, silver_path, schemas.SILVER_WEATHER_PARTITIONS)
-    elif replaced:
-        both = existing.withColumn("line_no", F.lit(None).cast("int")).unionByName(new_rows)
-        winners = keep_winner(both, schemas.SILVER_WEATHER_KEY, weather_winner_order()).select(*cols)
-        write_partitioned(checkpointed(winners), silver_path, schemas.SILVER_WEATHER_PARTITIONS)
     else:
-        parts = list(schemas.SILVER_WEATHER_PARTITIONS)
-        touched = new_rows.select(*parts).distinct()
-        cond = partition_filter(touched, parts)
-        in_touched = existing.where(cond) if cond is not None else existing.join(touched, parts, "left_semi")
-        old = in_touched.withColumn("line_no", F.lit(None).cast("int"))
-        both = old.unionByName(new_rows)
-        winners = keep_winner(both, schemas.SILVER_WEATHER_KEY, weather_winner_order()).select(*cols)
-        overwrite_partitions(checkpointed(winners), silver_path, schemas.SILVER_WEATHER_PARTITIONS)
-    latest.write.mode("overwrite").parquet(registry_path)
+        replace_partitions(winners, in_partitions(existing, months, MONTH), silver_path, schemas.SILVER_WEATHER_PARTITIONS)
 
 
 def start_silver_weather_stream(
@@ -257,16 +250,19 @@ def start_silver_weather_stream(
     root: str,
     state_areas: DataFrame,
     silver_path: str,
-    registry_path: str,
+    arrivals_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     options: dict | None = None,
 ):
-    """Start merging station files under ``root`` into the Silver weather table at ``silver_path``."""
+    """Start merging station files under ``root`` into the Silver weather table at ``silver_path``.
+
+    ``arrivals_path`` belongs to this stream, like its checkpoint; see :func:`merge_station_batch`.
+    """
     require_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_station_batch(batch.sparkSession, silver_path, registry_path, batch, state_areas)
+        merge_station_batch(batch.sparkSession, silver_path, arrivals_path, batch, state_areas, batch_id)
 
     return _run(station_file_stream(spark, root, max_files_per_trigger, options), handle, checkpoint, available_now)
