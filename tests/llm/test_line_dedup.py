@@ -65,3 +65,18 @@ def test_empty_repeated_and_clashing(spark):
     rows = spark.createDataFrame([(None, text, 1), (2, text, 1), (3, text.upper(), 7), (4, None, 7)], "doc_id long, text string, n_lines int")
     found = {(r.doc_id, r.text, r.n_lines, r.n_removed) for r in remove_repeated_lines(rows).collect()}
     assert found == {(None, text, 3, 0), (2, text, 3, 0), (3, "", 3, 3), (4, None, 0, 0)}
+
+
+def test_long_passages_with_any_lines(spark):
+    rng = random.Random(9)
+    passage = [f"w{rng.randrange(10**9)}" for _ in range(120)]  # made-up words
+    around = lambda: " ".join(f"v{rng.randrange(10**9)}" for _ in range(40))
+    layouts = [" ".join(passage), "\n".join(passage), "\n".join(" ".join(passage[i : i + 4]) for i in range(0, 120, 4)), " ".join(passage[30:81])]
+    docs = [(i, f"{around()} {body} {around()}") for i, body in enumerate(layouts)]
+    left = {r.doc_id: r.text for r in remove_repeated_lines(table(spark, docs)).collect()}
+    assert left[0] == docs[0][1]
+    for i, text in docs[1:]:
+        kept = [k for k, w in enumerate(passage) if w in left[i].split()]
+        own = range(30, 81) if i == 3 else range(120)
+        assert len(kept) <= 50 and all(k < own[0] + 25 or k > own[-1] - 25 for k in kept)
+        assert left[i].split()[:40] == text.split()[:40] and left[i].split()[-40:] == text.split()[-40:]
