@@ -15,7 +15,9 @@ from gridwx.llm import decontamination, languages, line_dedup, packing, similari
 def identify_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without any letters, in which no language can be told."""
     model = languages.train(docs.select("text", "lang"))
-    return languages.identify(docs, model).where(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
+    if not model.languages:
+        return docs.where(languages.has_letters("text"))
+    return languages.identify(docs, model).where("score > 0").select(docs.columns)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwx.llm.batches import bound_batches
@@ -186,6 +186,11 @@ def train(labelled: DataFrame, vocabulary_path: str | None = None, docs_per_lang
     return estimate(languages, [tables[k] for k in languages], vocabulary(vocabulary_path))
 
 
+def has_letters(text: str) -> Column:
+    """Whether a text column has any letter of any script; false for null."""
+    return F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred and score (0 to 1) to the rows, judged by the whole text alone.
 

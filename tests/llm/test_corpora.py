@@ -8,6 +8,7 @@ import sys
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from helpers_llm import ODD_TEXTS, prose, table
@@ -66,3 +67,11 @@ def test_pipeline(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001).collect()
     docs = {r.doc_id for r in spark.read.parquet(sf0001 + "/documents.parquet").select("doc_id").collect()}
     assert pieces and {r.doc_id for r in pieces} < docs
+
+
+def test_texts_stay_without_known_languages(spark):
+    rows = [(1, "some words", None), (2, "12 + 3", None), (3, "\u4f60\u597d", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {1, 3}
+    labelled = docs.withColumn("lang", F.lit("und"))
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, labelled, "").collect()} == {1, 3}
