@@ -41,3 +41,17 @@ def test_empty_and_repeated(spark):
     assert link_quotes(spark.createDataFrame([], "message_id long, text string")).count() == 0
     rows = spark.createDataFrame([(1, "a b", 0), (1, "a b", 0), (2, "c\n> a b", 5)], "message_id long, text string, depth int")
     assert sorted(tuple(r) for r in link_quotes(rows).select("message_id", "conversation_id", "depth").collect()) == [(1, 1, 0), (1, 1, 0), (2, 1, 1)]
+
+
+def test_partial_quotes(spark):
+    long = "The train leaves\nat nine. Bring the maps.\n\nWho has the keys?\n\n- bread\n- cheese\n- apples"
+    rows = [
+        (1, long),
+        (2, "Who has the keys?\n\nI lost mine."),
+        (3, "I do.\n> Who has the keys?\n>\n> - bread\n> - cheese"),  # the later message 2 shares one piece only
+        (4, "> The train leaves at nine.\nToo early.\n> - apples\nNo, pears."),
+        (5, "Why?\n> Too early."),
+        (6, "> Bring the boats.\nWhich?"),
+    ]
+    found = {r.message_id: (r.reply_to, r.conversation_id, r.depth) for r in link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (None, 1, 0), 2: (None, 2, 0), 3: (1, 1, 1), 4: (1, 1, 1), 5: (4, 1, 2), 6: (None, 6, 0)}
