@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwx.llm.batches import bound_batches
+from gridwx.llm.similarity import stored
 from gridwx.llm.words import distinct, shingles, text_slices, words
 
 #: Hash permutations in a fingerprint, and how they are banded: a pair with a
@@ -140,10 +141,11 @@ def fingerprint_edits(docs: DataFrame, parts: int) -> DataFrame:
 def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Link near duplicates: (doc_id, similar_to, jaccard), the similarity being exact.
 
-    Documents that agree on a band of their signatures are compared with the least
-    doc_id of that band group, so a group of any size gives one comparison per
-    member. Texts without words and null ids have no links; of rows that repeat an
-    id, one is taken.
+    Documents that agree on a band of their signatures form a group and are compared with
+    its least doc_id. Those not linked to it are compared with all others of the group, as
+    far as the triangle inequality of Jaccard distances allows a link. So a group of near
+    copies gives one comparison per member, and the links connect all that are alike.
+    Texts without words and null ids have no links; of rows that repeat an id, one is taken.
     """
     bound_batches(docs)
     rows = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("text").alias("text"))
@@ -160,10 +162,6 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 }
             )
 
-    banded = rows.mapInArrow(bands, "doc_id long, band string")
-    first = banded.groupBy("band").agg(F.min("doc_id").alias("similar_to"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(first, "band").where("doc_id != similar_to").select("doc_id", "similar_to").distinct()
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = []
@@ -176,13 +174,21 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                 ["doc_id", "similar_to", "jaccard"],
             )
 
-    texts = pairs.join(rows, "doc_id").join(
-        rows.select(F.col("doc_id").alias("similar_to"), F.col("text").alias("other")), "similar_to"
-    )
-    linked = texts.select("doc_id", "similar_to", "text", "other").mapInArrow(
-        compare, "doc_id long, similar_to long, jaccard double"
-    )
-    return linked.where(F.col("jaccard") >= threshold)
+    def measure(pairs: DataFrame) -> DataFrame:
+        other = rows.select(F.col("doc_id").alias("similar_to"), F.col("text").alias("other"))
+        texts = pairs.join(rows, "doc_id").join(other, "similar_to").select("doc_id", "similar_to", "text", "other")
+        return texts.mapInArrow(compare, "doc_id long, similar_to long, jaccard double")
+
+    banded = stored(rows.mapInArrow(bands, "doc_id long, band string"), "bands")
+    first = banded.groupBy("band").agg(F.min("doc_id").alias("similar_to"), F.count("*").alias("n")).where("n > 1")
+    members = banded.join(first.drop("n"), "band").where("doc_id != similar_to")
+    to_first = stored(measure(members.select("doc_id", "similar_to").distinct()), "likeness")
+    placed = members.join(to_first, ["doc_id", "similar_to"]).select("band", "doc_id", "jaccard")
+    loose = placed.where(F.col("jaccard") < threshold).alias("x").join(placed.alias("y"), "band")
+    may_link = (F.col("x.doc_id") != F.col("y.doc_id")) & (F.abs(F.col("x.jaccard") - F.col("y.jaccard")) <= 1 - threshold + 1e-9)
+    pairs = loose.where(may_link).select(F.greatest("x.doc_id", "y.doc_id").alias("doc_id"), F.least("x.doc_id", "y.doc_id").alias("similar_to"))
+    others = measure(pairs.distinct().join(to_first, ["doc_id", "similar_to"], "left_anti"))
+    return to_first.union(others).where(F.col("jaccard") >= threshold)
 
 
 def _sets(part) -> list[np.ndarray]:

@@ -51,6 +51,19 @@ def test_fingerprints_and_near_duplicates(spark):
     assert fingerprints.fingerprint_edits(table(spark, []), 4).count() == 0
 
 
+def test_links_in_a_crowd_below_the_threshold(spark):
+    rng = random.Random(6)
+    common, texts = prose(rng, 300, 10**9), []
+    for _ in range(30):
+        pair = prose(rng, 18, 10**9)
+        texts += [f"{common} {pair} {prose(rng, 32, 10**9)}" for _ in range(2)]
+    rng.shuffle(texts)
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    want = {(i, k) for i in range(60) for k in range(i) if len(sets[i] & sets[k]) >= 0.8 * len(sets[i] | sets[k])}
+    found = fingerprints.similar_documents(table(spark, list(enumerate(texts)))).collect()
+    assert len(want) == 30 and sorted((r.doc_id, r.similar_to) for r in found) == sorted(want)
+
+
 def test_languages_held_out(spark):
     rng = random.Random(3)
     parts = {"aa": ["ba", "ko", "ti", "mu"], "bb": ["sch", "ein", "ung", "ver"], "cc": ["é", "ou", "tre", "ba"]}
