@@ -87,16 +87,21 @@ def decode_token(tok: Column) -> Column:
     )
 
 
-def field_text(element: Column, name: str) -> Column:
-    """Text of a field of a flat object: a string's unescaped value, a number's literal, NULL for null or absent."""
+def _top_level_token(element: Column, pairs: Column, name: str) -> Column:
+    """Raw JSON token of the record's own ``name`` key: from its pairs if it has them, else from its text."""
     key = r'\A"' + name + r'"\s*+:\s*+'
-    own = F.try_element_at(F.filter(_pairs(element), lambda pair: pair.rlike(key)), F.lit(-1))
-    return decode_token(F.when(_may_nest(element), F.regexp_replace(own, key, "")).otherwise(_token(element, name)))
+    own = F.try_element_at(F.filter(pairs, lambda pair: pair.rlike(key)), F.lit(-1))
+    return F.when(pairs.isNotNull(), F.regexp_replace(own, key, "")).otherwise(_token(element, name))
+
+
+def field_text(element: Column, name: str) -> Column:
+    """Text of a record's own field: a string's unescaped value, a number's literal, NULL for null or absent."""
+    return decode_token(_top_level_token(element, _pairs(element), name))
 
 
 def _pairs(element: Column) -> Column:
-    """The record's top-level ``"key": value`` texts; a nested value is part of its pair."""
-    return F.regexp_extract_all(element, F.lit(_PAIR), 0)
+    """The top-level ``"key": value`` texts of a record that may have nested values, else NULL."""
+    return F.when(_may_nest(element), F.regexp_extract_all(element, F.lit(_PAIR), 0))
 
 
 def _may_nest(element: Column) -> Column:
@@ -148,11 +153,14 @@ def flat_records(landings: DataFrame, keep_presence: bool = False, fail_on_non_a
     """
     presence = REQUIRED_FIELDS if keep_presence else ()
 
-    def tokens(e: Column, i: Column) -> Column:
+    def split(e: Column, i: Column) -> Column:
+        return F.struct((i + 1).alias("position"), e.alias("text"), _pairs(e).alias("pairs"))
+
+    def tokens(r: Column) -> Column:
         return F.struct(
-            (i + 1).alias("position"),
-            *[_token(e, name).alias(name) for name in LOAD_FIELDS],
-            *[has_key(e, name).alias("has_" + name) for name in presence],
+            r["position"].alias("position"),
+            *[_top_level_token(r["text"], r["pairs"], name).alias(name) for name in LOAD_FIELDS],
+            *[has_key(r["text"], name).alias("has_" + name) for name in presence],
         )
 
     def decoded(t: Column) -> Column:
@@ -162,7 +170,7 @@ def flat_records(landings: DataFrame, keep_presence: bool = False, fail_on_non_a
             *[t["has_" + name].alias("has_" + name) for name in presence],
         )
 
-    records = F.transform(F.transform("elements", tokens), decoded)
+    records = F.transform(F.transform(F.transform("elements", split), tokens), decoded)
     exploded = with_elements(landings, fail_on_non_array).select(
         "file_path",
         "modified_at",

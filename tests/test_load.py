@@ -182,3 +182,23 @@ def test_nested_fields_are_ignored(spark):
     assert [tuple(r) for r in rows] == [
         ("A", "100.50", "1é", True), (None, "1.0E2", None, True), ("{B", None, None, False), ("C", None, None, False)
     ]
+
+
+def test_silver_load_ignores_nested_fields(spark):
+    """Made-up records with objects and arrays that repeat the record's own field names."""
+    from gridwx.plans.silver_load import silver_load_frame
+
+    own = '"cod_areacarga":"A","dat_referencia":"2025-01-01","din_referenciautc":"2025-01-01T%02d:00:00Z"'
+    records = [
+        "{" + own % 3 + ',"val_cargaglobal":5,"meta":{"val_cargaglobal":7,"cod_areacarga":"B"}}',
+        '{"meta":[{"val_cargaglobal":7}],' + own % 4 + ',"val_cargaglobal":"6.5"}',
+        "{" + own % 5 + ',"val_cargaglobal":8,"val_cargammgd":{"val_cargammgd":1}}',
+    ]
+    path = "load/area=A/dat_inicio=2025-01-01/dat_fim=2025-01-31/ingestion_timestamp=2025-02-01T00-00-00Z/data.json"
+    landed = spark.createDataFrame([(path, "[" + ",".join(records) + "]")], "file_path string, content string")
+    landed = landed.selectExpr("file_path", "timestamp'2025-02-01' as modified_at", "content")
+    for check in ("guard", "full"):
+        rows = silver_load_frame(landed, check).orderBy("referencia_utc").collect()
+        assert [(r["area_carga"], r["carga_global_mwmed"], r["carga_mmgd_mwmed"]) for r in rows] == [
+            ("A", 5.0, None), ("A", 6.5, None), ("A", 8.0, None)
+        ]
