@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwx.llm import decontamination, fingerprints, languages, licenses, line_dedup, packing, scoring, similarity, token_files
+from gridwx.llm import (
+    decontamination,
+    fingerprints,
+    languages,
+    licenses,
+    line_dedup,
+    manifest,
+    packing,
+    scoring,
+    search,
+    similarity,
+    token_files,
+    web_archive,
+)
 from gridwx.session import fresh_dir
 
 
@@ -79,3 +92,33 @@ def text_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.coalesce(_fold(10) == 0, F.lit(False))
     docs = documents(spark, tables).select("doc_id", "text", held_out.alias("held_out"))
     return scoring.score_texts(docs, scoring.train_model(docs.where("not held_out")))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive all pages, each payload once, and report the records as read back."""
+    path = fresh_dir(spark, "web-archive")
+    web_archive.archive_pages(spark.read.parquet(f"{tables}/pages.parquet"), path)
+    records = web_archive.read_archive(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def manifest_check(spark: SparkSession, tables: str) -> DataFrame:
+    """The manifest of all documents, checked against a copy that lost its line breaks in half of them."""
+    changed = F.when(_fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    now = manifest.leaf_digest("doc_id", "source", "lang", "n_chars", changed)
+    rows = manifest.build_manifest(documents(spark, tables).withColumn("now", now), keep=("now",))
+    folded = rows.withColumn("folded_root", manifest.fold(F.col("now"), F.col("proof")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
