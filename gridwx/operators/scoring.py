@@ -9,11 +9,12 @@ of the score.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridwx import schemas
 from gridwx.functions.stats import nearest_rank
+from gridwx.sources.tables import overwrite_partitions
 
 # (threshold column, daily metric, percentile level)
 THRESHOLD_RULES = (
@@ -43,6 +44,9 @@ DEFAULT_LEVEL = "BAIXO"
 
 APPROX_ACCURACY = 10_000
 
+#: Values that a stored quantile sketch keeps before it starts to thin them out.
+SKETCH_SIZE = 65_535
+
 
 def _metric_rows(daily: DataFrame) -> DataFrame:
     """(area_carga, metric, level, value) for every non-NULL metric value of every day."""
@@ -63,6 +67,27 @@ def _one_row_per_area(daily: DataFrame, picked: DataFrame) -> DataFrame:
     return areas.join(wide, "area_carga", "left").select(*schemas.names(schemas.THRESHOLDS))
 
 
+def store_threshold_sketches(daily: DataFrame, location: str) -> None:
+    """Store quantile sketches of every metric per area and month, in place of those of the same months.
+
+    A month's sketches are all that later thresholds need of its days.
+    """
+    metrics = dict.fromkeys(source for _, source, _ in THRESHOLD_RULES)
+    sketches = daily.groupBy("area_carga", "ano", "mes").agg(*[F.kll_sketch_agg_double(m, SKETCH_SIZE).alias(m) for m in metrics])
+    overwrite_partitions(sketches, location, schemas.GOLD_PARTITIONS)
+
+
+def stored_thresholds(spark: SparkSession, location: str) -> DataFrame:
+    """Thresholds per area from the stored sketches of all its months, without reading any day again.
+
+    They are exact for up to ``SKETCH_SIZE`` days, and within a ten-thousandth of the rank beyond.
+    """
+    months = spark.read.parquet(location)
+    merged = {m: F.kll_merge_agg_double(m) for m in dict.fromkeys(source for _, source, _ in THRESHOLD_RULES)}
+    at = lambda m, level: F.when(F.kll_sketch_get_n_double(merged[m]) > 0, F.kll_sketch_get_quantile_double(merged[m], F.lit(float(level))))
+    return months.groupBy("area_carga").agg(*[at(source, level).alias(name) for name, source, level in THRESHOLD_RULES])
+
+
 def exact_thresholds(daily: DataFrame) -> DataFrame:
     """Nearest-rank thresholds per area: the k-th smallest value with k = ceil(p * n).
 
