@@ -189,7 +189,11 @@ def weather_duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def weather_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct stations, first and last hourly instant of Silver weather."""
-    silver = silver_weather_frame(*_inputs(spark, tables_dir))
+    return profile(silver_weather_frame(*_inputs(spark, tables_dir)))
+
+
+def profile(silver: DataFrame) -> DataFrame:
+    """One row that sums up a Silver weather table; a blank station code counts as a station."""
     return silver.agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.count_distinct("codigo_estacao").cast("long").alias("n_stations"),
