@@ -4,11 +4,12 @@ Documents live in a metric space: the distance of two is 1 - |A & B| / |A | B| o
 five-word shingles, and a link is a distance of at most 0.2.
 
 1. *Regions.* Unrelated documents all lie at distance 1 from each other, so pivots
-   drawn from all documents couldn't tell them apart. A set is therefore cut into
-   parts by shingle hash first. Linked sets differ in at most a quarter of the smaller
-   one's size, hence agree on a whole part among that many (plus one) of the largest:
-   each such part is a region, and every link lies inside one. Sets near a size class
-   border enter the regions of both classes.
+   drawn from all documents couldn't tell them apart. Documents are therefore gathered
+   around single shingles first. All shingles are ranked by how common they are, rare ones
+   first. Linked sets differ in at most a fifth of either one, hence share a shingle among
+   that many (plus one) of the rarest of each: each such shingle is a region, and every
+   link lies inside one. What many documents quote ranks last and gathers no crowd.
+   Regions with the same members count once.
 2. *Pivots.* Each region takes as pivot the member that most others share regions
    with, and the distances to it are measured. Members within 0.2 are linked to it.
 3. *Windows.* By the triangle inequality two members can only be linked if their
@@ -36,6 +37,9 @@ from gridwx.session import fresh_dir
 
 SKETCH_WORDS = 16
 
+#: Bits of a shingle's hash that say where its frequency is counted.
+RANK_BITS = 22
+
 #: Further pivots of a region, taken from the members that its first one isn't linked to.
 SECOND_PIVOTS = 8
 
@@ -47,40 +51,61 @@ def set_digests(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[offsets[1:]] - sums[offsets[:-1]] + sizes) | np.uint64(1), 0)
 
 
-def part_counts(level: np.ndarray) -> np.ndarray:
-    """Parts for sets of 2**level to 2**(level+1) shingles; 0: every shingle is a part.
+def shingle_ranks(docs: DataFrame) -> np.ndarray:
+    """How common shingles are, by the leading ``RANK_BITS`` bits of their hash: eight steps per doubling.
 
-    There are always more filled parts than a linked set can spoil: with these counts
-    the odds against it are below 1e-9 for a set.
+    Shingles that share a place are counted together. That moves a rare one back in the order
+    at times, but the order stays the same for all documents, which is all that links need.
     """
-    size = 2.0 ** np.maximum(level, 0)
-    return np.where(level < 5, 0, np.where(level < 8, size, size * 2 / 3)).astype(np.int64)
+    slab = 1 << 16
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << RANK_BITS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch.column("text")):
+                np.add.at(counts, _rank_place(distinct(*shingles(words(part)))[0]), 1)
+        yield from _slabs(dict(enumerate(counts.reshape(-1, slab))))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch.column("slab").to_pylist(), batch.column("counts")):
+                sums[at] = sums.get(at, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield from _slabs(sums)
+
+    schema = "slab int, counts binary"
+    merged = docs.select("text").mapInArrow(count, schema).repartition("slab").mapInArrow(merge, schema)
+    total = np.zeros((1 << RANK_BITS) // slab * slab, np.int64).reshape(-1, slab)
+    for row in merged.toLocalIterator():  # a fixed number of rows of a fixed size
+        total[row["slab"]] = np.frombuffer(row["counts"], np.int64)
+    return np.minimum(8 * np.log2(total.ravel() + 1), 255).astype(np.uint8)
 
 
-def regions(values: np.ndarray, offsets: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Region keys of the sets under the partition of ``level``, and the set of each key."""
+def _slabs(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for at, values in counts.items():
+        yield pa.record_batch([pa.array([at], pa.int32()), pa.array([values.tobytes()], pa.binary())], ["slab", "counts"])
+
+
+def _rank_place(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - RANK_BITS)).astype(np.int64)
+
+
+def regions(values: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Region keys of the sets, their rarest shingles, and the range of each set's keys."""
+    keys = ranks[_rank_place(values)].astype(np.uint64) << np.uint64(56) | values >> np.uint64(8)
+    keys, offsets = distinct(keys, offsets)
     sizes = np.diff(offsets)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    parts = part_counts(level)[owner]
-    place = ((values >> np.uint64(24)).astype(float) / 2**40 * parts).astype(np.int64)
-    edge = np.ones(len(values), bool)
-    edge[1:] = (place[1:] != place[:-1]) | (owner[1:] != owner[:-1]) | (parts[1:] == 0)
-    at = np.flatnonzero(edge)
-    ends = np.append(at[1:], len(values))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
-    keys = mix(sums[ends] - sums[at] + parts[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    order = np.lexsort((keys, at - ends, owner[at]))  # the largest parts of each set first
-    keys, owner = keys[order], owner[at][order]
-    first = np.searchsorted(owner, np.arange(len(sizes)))
-    kept = np.arange(len(owner)) - first[owner] <= sizes[owner] // 4
-    return keys[kept], owner[kept]
+    # a linked set may lack all but ``percent`` per cent of the shingles
+    wanted = np.minimum(sizes, sizes - -(-sizes * percent // 100) + 1)
+    place = np.arange(len(keys)) - np.repeat(offsets[:-1], sizes)
+    return keys[place < np.repeat(wanted, sizes)], np.concatenate([[0], np.cumsum(wanted)])
 
 
 def _long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def describe_sets(docs: DataFrame) -> DataFrame:
+def describe_sets(docs: DataFrame, ranks: np.ndarray, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, node (hash of the shingle set, null without words) and region keys.
 
     A task names the regions of equal sets once, so that a crowd of copies stays small.
@@ -100,24 +125,16 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 mine = np.repeat(fresh, sizes)
                 rows = np.flatnonzero(fresh)
                 values, offsets = values[mine], np.concatenate([[0], np.cumsum(sizes[rows])])
-                level = np.floor(np.log2(sizes[rows])).astype(np.int64)
-                upper = np.floor(np.log2(np.floor(sizes[rows] * 1.25))).astype(np.int64)
-                keys, owner = regions(values, offsets, level)
-                if (border := upper > level).any():
-                    more = np.repeat(border, sizes[rows])
-                    ends = np.concatenate([[0], np.cumsum(sizes[rows][border])])
-                    extra, who = regions(values[more], ends, upper[border])
-                    keys, owner = np.concatenate([keys, extra]), np.concatenate([owner, np.flatnonzero(border)[who]])
-                order = np.argsort(owner, kind="stable")
+                keys, ends = regions(values, offsets, ranks, percent)
                 counts = np.zeros(len(sizes), np.int64)
-                counts[rows] = np.bincount(owner, minlength=len(rows))
+                counts[rows] = np.diff(ends)
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id").slice(part.first, len(part)),
                         "n_shingles": pa.array(sizes),
                         "node": pa.array(nodes.view(np.int64), mask=nodes == 0),
-                        "regions": pa.ListArray.from_arrays(ends, _long(keys[order])),
+                        "regions": pa.ListArray.from_arrays(ends, _long(keys)),
                     }
                 )
 
@@ -181,7 +198,7 @@ def find_links(docs: DataFrame, described: DataFrame, percent: int = 80) -> Data
     member = (F.lag("node").over(order) != F.col("node")) | (F.lead("node").over(order) != F.col("node"))
     # one row of each node in a region with others: the last of its copies, or the first after another node
     beside = keyed.select("region", "node", member.alias("shared")).where("shared").select("region", "node").distinct()
-    members = stored(beside, "regions")
+    members = stored(_distinct_regions(stored(beside, "members")), "regions")
 
     first = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = first.join(members.select("node").distinct(), "node")
@@ -216,6 +233,13 @@ def find_links(docs: DataFrame, described: DataFrame, percent: int = 80) -> Data
     return links.union(_common(_sift(pairs, sets, percent), sets).where(near).select("a", "b"))
 
 
+def _distinct_regions(members: DataFrame) -> DataFrame:
+    """Leave one of the regions that have the same members."""
+    marks = [F.count("*"), F.sum(F.xxhash64("node").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("node", F.lit(1)))]
+    marked = members.groupBy("region").agg(F.struct(*marks).alias("mark"))
+    return members.join(marked.groupBy("mark").agg(F.min("region").alias("region")), "region", "left_semi")
+
+
 def _in_window(some: DataFrame, members: DataFrame, reach: float, also: Column | None = None) -> DataFrame:
     """Pairs (a, b) of some members of a region with the others, as far as the triangle inequality allows a link."""
     inside = (F.abs(F.col("x.distance") - F.col("y.distance")) <= reach) & (F.col("x.node") != F.col("y.node"))
@@ -267,7 +291,7 @@ def similarity_classes(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     bound_batches(docs)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stored(describe_sets(rows), "shingle-sets")
+    described = stored(describe_sets(rows, shingle_ranks(rows), percent), "shingle-sets")
     first = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     links = find_links(rows, described, percent)
     a, b = (first.select(F.col("node").alias(s), F.col("first_id").alias(f"{s}_id")) for s in "ab")

@@ -12,7 +12,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from helpers_llm import ODD_TEXTS, prose, table
 
-from gridwx.llm.similarity import components, similarity_classes
+from gridwx.llm.similarity import components, describe_sets, shingle_ranks, similarity_classes
 
 
 def shingle_set(text):
@@ -20,7 +20,7 @@ def shingle_set(text):
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def brute_force(docs):
+def brute_force(docs, percent=80):
     sets = {i: shingle_set(t) for i, t in docs}
     label = {i: i for i in sets}
 
@@ -31,7 +31,7 @@ def brute_force(docs):
 
     for i in sets:
         for j in sets:
-            if i < j and sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            if i < j and sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 a, b = sorted((root(i), root(j)))
                 label[b] = a
     return {(i, len(sets[i]), root(i)) for i in sets}
@@ -66,6 +66,26 @@ def test_classes_equal_brute_force(spark, seed):
     assert {tuple(r) for r in rows} == brute_force(docs) and len(rows) == len(docs)
 
 
+def test_other_thresholds(spark):
+    rng = random.Random(3)
+    texts = []
+    for size in (8, 40, 200):
+        base = prose(rng, size)
+        texts += [base] + [edited(rng, base, rng.randrange(1, max(2, size // 8))) for _ in range(12)]
+    docs = list(enumerate(texts))
+    for percent in (50, 95):
+        assert {tuple(r) for r in similarity_classes(table(spark, docs), percent).collect()} == brute_force(docs, percent)
+
+
+def test_a_common_passage_gathers_no_crowd(spark):
+    """Documents that only share half of their text never meet in a region, however many they are."""
+    rng = random.Random(4)
+    passage = prose(rng, 60)
+    docs = table(spark, [(i, prose(rng, 60, 10**6) + " " + passage) for i in range(300)])
+    described = describe_sets(docs.select("doc_id", "text"), shingle_ranks(docs))
+    assert described.selectExpr("explode(regions) as region").groupBy("region").count().where("count > 1").count() == 0
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, x) for x in range(101, 130)] + [(7, 7)]
     rows = components(spark.createDataFrame(links, "a long, b long")).collect()
