@@ -40,6 +40,9 @@ SKETCH_WORDS = 16
 #: Bits of a shingle's hash that say where its frequency is counted.
 RANK_BITS = 22
 
+#: Members of a region up to which all its pairs are compared.
+FEW = 16
+
 #: Further pivots of a region, taken from the members that its first one isn't linked to.
 SECOND_PIVOTS = 8
 
@@ -106,9 +109,10 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def describe_sets(docs: DataFrame, ranks: np.ndarray, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, node (hash of the shingle set, null without words) and region keys.
+    """doc_id, n_shingles, node (hash of the shingle set, null without words), region keys and sketch.
 
-    A task names the regions of equal sets once, so that a crowd of copies stays small.
+    A task describes equal sets once, so that a crowd of copies stays small; the sketch of
+    the others is null.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,34 +139,34 @@ def describe_sets(docs: DataFrame, ranks: np.ndarray, percent: int = 80) -> Data
                         "n_shingles": pa.array(sizes),
                         "node": pa.array(nodes.view(np.int64), mask=nodes == 0),
                         "regions": pa.ListArray.from_arrays(ends, _long(keys)),
+                        "sketch": _sketches(values, offsets, fresh),
                     }
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, regions array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, regions array<long>, sketch array<long>")
+
+
+def _sketches(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> pa.Array:
+    """Parity of the shingles at each of the sketch's places, for the sets of the marked rows; null for others."""
+    width = SKETCH_WORDS * 64
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    bits = np.bincount(owner * width + (mix(values) >> np.uint64(54)).astype(np.int64), minlength=(len(offsets) - 1) * width)
+    sketch = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+    ends = np.concatenate([[0], np.cumsum(rows)]).astype(np.int32) * SKETCH_WORDS
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(sketch), mask=pa.array(~rows))
 
 
 def _with_sets(texts: DataFrame) -> DataFrame:
-    """node, n, the sorted shingle hashes as bytes, and the sketch, of texts."""
+    """node and the sorted shingle hashes, as bytes, of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 values, offsets = distinct(*shingles(words(part)))
-                n = len(part)
-                bits = np.zeros(n * SKETCH_WORDS * 64, np.int64)
-                owner = np.repeat(np.arange(n), np.diff(offsets))
-                np.add.at(bits, owner * (SKETCH_WORDS * 64) + (mix(values) >> np.uint64(54)).astype(np.int64), 1)
-                sketch = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
-                yield pa.record_batch(
-                    {
-                        "node": _long(set_digests(values, offsets)),
-                        "n": pa.array(np.diff(offsets)),
-                        "items": pa.array([values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
-                        "sketch": pa.ListArray.from_arrays(np.arange(0, len(sketch) + 1, SKETCH_WORDS, np.int32), pa.array(sketch)),
-                    }
-                )
+                items = pa.array([values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
+                yield pa.record_batch([_long(set_digests(values, offsets)), items], ["node", "items"])
 
-    return texts.select("text").mapInArrow(run, "node long, n long, items binary, sketch array<long>")
+    return texts.select("text").mapInArrow(run, "node long, items binary")
 
 
 def _common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -200,27 +204,38 @@ def find_links(docs: DataFrame, described: DataFrame, percent: int = 80) -> Data
     beside = keyed.select("region", "node", member.alias("shared")).where("shared").select("region", "node").distinct()
     members = stored(_distinct_regions(stored(beside, "members")), "regions")
 
-    first = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(members.select("node").distinct(), "node")
-    sets = stored(_with_sets(docs.join(wanted, "doc_id")).dropDuplicates(["node"]), "sets")
+    facts = [F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("sketch").alias("sketch")]
+    nodes = stored(described.where("node is not null").groupBy("node").agg(*facts), "nodes")
+    crowd = members.groupBy("region").agg(F.count("*").alias("size"))
+    sized = members.join(crowd, "region")
+
+    # few members: all pairs that their sketches allow
+    few = sized.where(F.col("size") <= FEW)
+    pairs = few.alias("x").join(few.alias("y"), "region").where("x.node < y.node")
+    pairs = stored(_sift(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), nodes, percent), "pairs")
+
+    members = sized.where(F.col("size") > FEW).select("region", "node")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(members.select("node")).distinct()
+    wanted = stored(wanted.join(nodes, "node").select("doc_id"), "wanted")  # a stored table's size is known, so a small one is broadcast
+    sets = stored(_with_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["node"]), "sets")
 
     union = F.col("na") + F.col("nb") - F.col("common")
     near = 100 * F.col("common") >= percent * union
-    crowd = members.groupBy("region").agg(F.count("*").alias("size"))
+    links = _common(pairs, sets).where(near).select("a", "b")
     weight = members.join(crowd, "region").groupBy("node").agg(F.sum("size").alias("weight"))
     weighed = members.join(weight, "node")
     pivots = weighed.groupBy("region").agg(F.max_by("node", F.struct("weight", "node")).alias("pivot"))
     placed = weighed.join(pivots, "region").where("node != pivot")
     to_pivot = placed.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     measured = stored(_common(to_pivot, sets).select("a", "b", near.alias("linked"), (1 - F.col("common") / union).alias("distance")), "pivots")
-    links = measured.where("linked").select("a", "b")
+    links = links.union(measured.where("linked").select("a", "b"))
 
     # the heaviest members that are not linked to the pivot are compared with all others in the window
     spots = stored(placed.join(measured.withColumnsRenamed({"a": "node", "b": "pivot"}), ["node", "pivot"]), "spots")
     rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("weight"), "node"))
     outside = spots.where("not linked").withColumn("rank", rank)
     pairs = _in_window(outside.where(F.col("rank") <= SECOND_PIVOTS), spots, reach)
-    second = stored(_common(_sift(pairs, sets, percent), sets).where(near).select("a", "b"), "second-links")
+    second = stored(_common(_sift(pairs, nodes, percent), sets).where(near).select("a", "b"), "second-links")
     links = links.union(second)
 
     # regions with more such members: only pairs whose classes the links so far keep apart are left
@@ -230,7 +245,7 @@ def find_links(docs: DataFrame, described: DataFrame, percent: int = 80) -> Data
     main = classes.select(F.col("node").alias("pivot"), F.col("least").alias("main"))
     labelled = labelled.join(main, "pivot", "left").withColumn("main", F.coalesce("main", "pivot"))
     pairs = _in_window(labelled.where("class != main"), labelled, reach, F.col("x.class") != F.col("y.class"))
-    return links.union(_common(_sift(pairs, sets, percent), sets).where(near).select("a", "b"))
+    return links.union(_common(_sift(pairs, nodes, percent), sets).where(near).select("a", "b"))
 
 
 def _distinct_regions(members: DataFrame) -> DataFrame:
@@ -247,9 +262,9 @@ def _in_window(some: DataFrame, members: DataFrame, reach: float, also: Column |
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
-def _sift(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sift(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Leave out pairs whose sketches already rule a link out."""
-    small = lambda s: sets.select(F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"s{s}"))
+    small = lambda s: nodes.select(F.col("node").alias(s), F.col("n").alias(f"n{s}"), F.col("sketch").alias(f"s{s}"))
     return pairs.join(small("a"), "a").join(small("b"), "b").where(_may_link(percent)).select("a", "b")
 
 
