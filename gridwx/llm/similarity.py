@@ -16,8 +16,8 @@ five-word shingles, and a link is a distance of at most 0.2.
    distances to the pivot differ by at most 0.2, and two that are both linked to the
    pivot are in one class already. The heaviest members outside become pivots in turn.
    Where a region has more, only pairs in different classes are still joined, so a crowd
-   of near copies never meets itself. A 1,024-bit sketch, whose bit differences bound the
-   set difference from below, sifts the pairs, and the exact sets decide.
+   of near copies never meets itself. A sketch, whose bit differences bound the set
+   difference from below, sifts the pairs, and the exact sets decide.
 
 Classes are the connected components of the links.
 """
@@ -147,13 +147,20 @@ def describe_sets(docs: DataFrame, ranks: np.ndarray, percent: int = 80) -> Data
 
 
 def _sketches(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> pa.Array:
-    """Parity of the shingles at each of the sketch's places, for the sets of the marked rows; null for others."""
-    width = SKETCH_WORDS * 64
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    bits = np.bincount(owner * width + (mix(values) >> np.uint64(54)).astype(np.int64), minlength=(len(offsets) - 1) * width)
+    """Parity of the shingles at each of the sketch's places, for the sets of the marked rows; null for others.
+
+    A sketch has 1,024 places for up to 2,048 shingles, and eight times as many for each eight times as many.
+    """
+    sizes = np.diff(offsets)
+    grown = np.ceil(np.log2(np.maximum(sizes, 1) / 2048) / 3).clip(0).astype(np.int64)
+    longs = SKETCH_WORDS << 3 * grown
+    starts = np.concatenate([[0], np.cumsum(longs)])
+    place = mix(values) % np.repeat(longs * 64, sizes).astype(np.uint64)
+    bits = np.bincount(np.repeat(starts[:-1] * 64, sizes) + place.astype(np.int64), minlength=starts[-1] * 64)
     sketch = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
-    ends = np.concatenate([[0], np.cumsum(rows)]).astype(np.int32) * SKETCH_WORDS
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(sketch), mask=pa.array(~rows))
+    ends = np.zeros(len(rows) + 1, np.int32)
+    ends[1:][rows] = longs
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(sketch), mask=pa.array(~rows))
 
 
 def _with_sets(texts: DataFrame) -> DataFrame:
@@ -269,9 +276,12 @@ def _sift(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(percent: int) -> Column:
-    """No link is possible when the sketches differ in more bits than linked sets of these sizes in shingles."""
-    bits = sum((F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    return bits * (100 + percent) <= (100 - percent) * (F.col("na") + F.col("nb"))
+    """No link is possible between sets of too different sizes, or when more bits differ than linked sets differ in shingles."""
+    differing = F.zip_with("sa", "sb", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    bits = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    alike = bits * (100 + percent) <= (100 - percent) * (F.col("na") + F.col("nb"))
+    sized = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+    return sized & F.when(F.size("sa") == F.size("sb"), alike).otherwise(True)
 
 
 def components(links: DataFrame) -> DataFrame:
