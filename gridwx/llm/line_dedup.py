@@ -27,6 +27,9 @@ from gridwx.llm.words import TextSlice, sequence_hashes, text_slices, words
 WINDOW = 3
 MIN_WORDS = 15
 
+#: Share of all windows from which on one of them counts as frequent.
+FREQUENT = 1000
+
 #: Words in a run. Of as many consecutive runs at least one is chosen, so a passage of
 #: 2 * RUN - 1 words holds a chosen run, and chosen runs leave no gap in a longer one.
 RUN = 26
@@ -139,6 +142,18 @@ def _cut(docs: DataFrame) -> DataFrame:
     return done.select(*kept, "_cut.n_lines", "_cut.n_removed")
 
 
+def _with_first(windows: DataFrame, first: DataFrame) -> DataFrame:
+    """Repeated windows with their first place.
+
+    A window that fills more than one ``FREQUENT``-th of all rows would burden one task, so
+    these, fewer than ``FREQUENT``, go to every task instead.
+    """
+    is_frequent = F.col("n") > windows.count() / FREQUENT
+    frequent = F.broadcast(first.where(is_frequent).select("window", "first"))
+    others = first.where(~is_frequent).select("window", "first")
+    return windows.join(frequent, "window").union(windows.join(frequent, "window", "left_anti").join(others, "window"))
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Cut later occurrences of repeated passages out of the texts.
 
@@ -157,6 +172,6 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     windows = stored(_windows(rows, min_words), "line-windows")
     place = F.struct("doc_id", "place")
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(first.select("window", "first"), "window").where(place != F.col("first"))
+    later = _with_first(windows, stored(first, "first-windows")).where(place != F.col("first"))
     covered = later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("place").alias("_repeated"))
     return _cut(docs.join(covered, docs["doc_id"] == covered["_id"], "left").drop("_id"))

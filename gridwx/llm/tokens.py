@@ -33,7 +33,6 @@ class BpeEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         # such a vocabulary spells each byte as one character
         self.bytes_of = np.fromiter(map(len, self.vocabulary()), np.int64)
         self._forget()

@@ -11,11 +11,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-from helpers_llm import ODD_TEXTS, prose, table
+from helpers_llm import ODD_TEXTS, plain_ids, prose, table
 
 import corpus_pipeline
 from gridwx.llm import fingerprints, languages, token_files
-from gridwx.llm.tokens import BpeEncoder, tokenizer_file
 from gridwx.session import fresh_dir
 
 
@@ -25,9 +24,9 @@ def test_token_files_round_trip(spark):
     path = fresh_dir(spark, "token-test")
     token_files.write_token_files(table(spark, rng.sample(list(enumerate(texts)), len(texts))), path)
     rows = sorted(token_files.with_checksums(token_files.read_token_files(spark, path)).collect())
-    plain, start = BpeEncoder(tokenizer_file()), 0
+    start = 0
     for i, (text, row) in enumerate(zip(texts, rows, strict=True)):
-        ids = np.array(plain._encode([text or ""])[0] + [2], "<u4")
+        ids = np.array(plain_ids(text) + [2], "<u4")
         assert tuple(row) == (i, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
 

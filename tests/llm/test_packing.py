@@ -10,10 +10,9 @@ import numpy as np
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-from helpers_llm import ODD_TEXTS, prose, table
+from helpers_llm import ODD_TEXTS, plain_ids, prose, table
 
 from gridwx.llm.packing import SumOfSquaresPacker, pack_documents
-from gridwx.llm.tokens import BpeEncoder, tokenizer_file
 
 
 def brute_level(levels, capacity, size):
@@ -58,13 +57,12 @@ def test_pack_documents(spark):
     texts = ODD_TEXTS + [prose(rng, rng.randrange(1, 3000)) for _ in range(40)]
     docs = table(spark, [(i, t) for i, t in enumerate(texts)])
     rows = pack_documents(docs, capacity=256).collect()
-    plain = BpeEncoder(tokenizer_file())
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r.doc_id, []).append(r)
         by_sequence.setdefault(r.sequence_id, []).append(r)
     for i, t in enumerate(texts):
-        want = plain._encode([t or ""])[0] + [1]
+        want = plain_ids(t) + [1]
         pieces = sorted(by_doc[i], key=lambda r: r.start)
         assert np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces]).tolist() == want
         assert {r.doc_tokens for r in pieces} == {len(want)}
