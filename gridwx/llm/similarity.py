@@ -8,16 +8,20 @@ five-word shingles, and a link is a distance of at most 0.2.
    around single shingles first. All shingles are ranked by how common they are, rare ones
    first. Linked sets differ in at most a fifth of either one, hence share a shingle among
    that many (plus one) of the rarest of each: each such shingle is a region, and every
-   link lies inside one. What many documents quote ranks last and gathers no crowd.
-   Regions with the same members count once.
-2. *Pivots.* Each region takes as pivot the member that most others share regions
-   with, and the distances to it are measured. Members within 0.2 are linked to it.
-3. *Windows.* By the triangle inequality two members can only be linked if their
-   distances to the pivot differ by at most 0.2, and two that are both linked to the
-   pivot are in one class already. The heaviest members outside become pivots in turn.
-   Where a region has more, only pairs in different classes are still joined, so a crowd
-   of near copies never meets itself. A sketch, whose bit differences bound the set
-   difference from below, sifts the pairs, and the exact sets decide.
+   link lies inside one. What many documents quote ranks last and gathers no crowd. The
+   further back two sets hold their first common shingle, the less they can share, which
+   rules most other pairs out. Regions with the same members count once.
+2. *Pivots.* Regions of few members compare all pairs. A larger one takes as pivot the
+   member that most others share regions with, and the distances to it are measured.
+   Members within 0.2 are linked to it. The others try further members of the region's
+   largest class in turn, so that a crowd of near copies falls into one class without
+   meeting itself.
+3. *Windows.* Members that stay outside are compared with the other classes. By the
+   triangle inequality two members can only be linked if their distances to the pivot
+   differ by at most 0.2.
+
+Before any comparison a sketch, whose bit differences bound the set difference from below,
+sifts the pairs; the exact sets decide.
 
 Classes are the connected components of the links.
 """
@@ -25,6 +29,7 @@ Classes are the connected components of the links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +48,6 @@ RANK_BITS = 22
 #: Members of a region up to which all its pairs are compared.
 FEW = 16
 
-#: Further pivots of a region, taken from the members that its first one isn't linked to.
-SECOND_PIVOTS = 8
-
-
 def set_digests(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One hash per set, independent of order; 0 for an empty set."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
@@ -62,7 +63,7 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
     """
     slab = 1 << 16
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << RANK_BITS, np.int64)
         for batch in batches:
             for part in text_slices(batch.column("text")):
@@ -77,7 +78,7 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
         yield from _slabs(sums)
 
     schema = "slab int, counts binary"
-    merged = docs.select("text").mapInArrow(count, schema).repartition("slab").mapInArrow(merge, schema)
+    merged = docs.select("text").mapInArrow(tally, schema).repartition("slab").mapInArrow(merge, schema)
     total = np.zeros((1 << RANK_BITS) // slab * slab, np.int64).reshape(-1, slab)
     for row in merged.toLocalIterator():  # a fixed number of rows of a fixed size
         total[row["slab"]] = np.frombuffer(row["counts"], np.int64)
@@ -94,7 +95,7 @@ def _rank_place(values: np.ndarray) -> np.ndarray:
 
 
 def regions(values: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Region keys of the sets, their rarest shingles, and the range of each set's keys."""
+    """Region keys of the sets, their rarest shingles in order, and the range of each set's keys."""
     keys = ranks[_rank_place(values)].astype(np.uint64) << np.uint64(56) | values >> np.uint64(8)
     keys, offsets = distinct(keys, offsets)
     sizes = np.diff(offsets)
@@ -204,24 +205,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def find_links(docs: DataFrame, described: DataFrame, percent: int = 80) -> DataFrame:
     """Links (a, b) between different shingle sets, by node, that connect every class of linked sets."""
     reach = 1 - percent / 100 + 1e-9
-    keyed = described.select("node", F.explode("regions").alias("region"))
+    keyed = described.select("node", F.posexplode("regions").alias("place", "region"))
     order = Window.partitionBy("region").orderBy("node")
     member = (F.lag("node").over(order) != F.col("node")) | (F.lead("node").over(order) != F.col("node"))
     # one row of each node in a region with others: the last of its copies, or the first after another node
-    beside = keyed.select("region", "node", member.alias("shared")).where("shared").select("region", "node").distinct()
+    beside = keyed.select("region", "node", "place", member.alias("shared")).where("shared").select("region", "node", "place").distinct()
     members = stored(_distinct_regions(stored(beside, "members")), "regions")
 
     facts = [F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("sketch").alias("sketch")]
     nodes = stored(described.where("node is not null").groupBy("node").agg(*facts), "nodes")
     crowd = members.groupBy("region").agg(F.count("*").alias("size"))
-    sized = members.join(crowd, "region")
+    # a link shares so many shingles that a first common one this far back rules larger partners out
+    most = F.floor((F.col("n") - F.col("place")) * (100 + percent) / percent + 1e-6) - F.col("n")
+    sized = members.join(crowd, "region").join(nodes.select("node", "n"), "node").withColumn("most", most)
+    may_meet = F.expr("x.n <= y.most and y.n <= x.most")
 
     # few members: all pairs that their sketches allow
     few = sized.where(F.col("size") <= FEW)
-    pairs = few.alias("x").join(few.alias("y"), "region").where("x.node < y.node")
+    pairs = few.alias("x").join(few.alias("y"), "region").where(F.expr("x.node < y.node") & may_meet)
     pairs = stored(_sift(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), nodes, percent), "pairs")
 
-    members = sized.where(F.col("size") > FEW).select("region", "node")
+    members = sized.where(F.col("size") > FEW).select("region", "node", "n", "most")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(members.select("node")).distinct()
     wanted = stored(wanted.join(nodes, "node").select("doc_id"), "wanted")  # a stored table's size is known, so a small one is broadcast
     sets = stored(_with_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["node"]), "sets")
@@ -237,36 +241,44 @@ def find_links(docs: DataFrame, described: DataFrame, percent: int = 80) -> Data
     measured = stored(_common(to_pivot, sets).select("a", "b", near.alias("linked"), (1 - F.col("common") / union).alias("distance")), "pivots")
     links = links.union(measured.where("linked").select("a", "b"))
 
-    # the heaviest members that are not linked to the pivot are compared with all others in the window
     spots = stored(placed.join(measured.withColumnsRenamed({"a": "node", "b": "pivot"}), ["node", "pivot"]), "spots")
-    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("weight"), "node"))
-    outside = spots.where("not linked").withColumn("rank", rank)
-    pairs = _in_window(outside.where(F.col("rank") <= SECOND_PIVOTS), spots, reach)
-    second = stored(_common(_sift(pairs, nodes, percent), sets).where(near).select("a", "b"), "second-links")
-    links = links.union(second)
-
-    # regions with more such members: only pairs whose classes the links so far keep apart are left
-    crowded = outside.where(F.col("rank") > SECOND_PIVOTS).select("region").distinct()
     classes = components(links)
-    labelled = spots.join(crowded, "region", "left_semi").join(classes, "node", "left").withColumn("class", F.coalesce("least", "node"))
-    main = classes.select(F.col("node").alias("pivot"), F.col("least").alias("main"))
-    labelled = labelled.join(main, "pivot", "left").withColumn("main", F.coalesce("main", "pivot"))
-    pairs = _in_window(labelled.where("class != main"), labelled, reach, F.col("x.class") != F.col("y.class"))
-    return links.union(_common(_sift(pairs, nodes, percent), sets).where(near).select("a", "b"))
+
+    # members outside their region's largest class try another member of it, as long as that links many of them
+    for turn in count():
+        known = _by_class(spots, classes, turn)
+        tried = known.where("class != main.class").select(F.col("node").alias("a"), F.col("main.pivot").alias("b")).distinct()
+        tried = stored(_common(_sift(tried, nodes, percent), sets).select("a", "b", near.alias("linked")), "tried")
+        n, linked = tried.agg(F.count("*"), F.count_if("linked")).first()
+        edges = classes.toDF("a", "b")
+        if linked:
+            classes = components(edges.union(tried.where("linked").select("a", "b")))
+        if 4 * linked <= n:
+            break
+
+    # those that are still outside are compared with all members of other classes in the window
+    known = _by_class(spots, classes, 0)
+    inside = (F.abs(F.col("x.distance") - F.col("y.distance")) <= reach) & (F.col("x.class") != F.col("y.class")) & may_meet
+    pairs = known.where("class != main.class").alias("x").join(known.alias("y"), "region").where(inside)
+    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return classes.toDF("a", "b").union(_common(_sift(pairs, nodes, percent), sets).where(near).select("a", "b"))
+
+
+def _by_class(spots: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Region members with their class, and their region's largest class with one of its members, another each turn."""
+    known = spots.join(classes, "node", "left").select("region", "node", "n", "most", "distance", F.coalesce("least", "node").alias("class"))
+    drawn = F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot")
+    sizes = known.groupBy("region", "class").agg(F.count("*").alias("n"), drawn)
+    return known.join(sizes.groupBy("region").agg(F.max_by(F.struct("class", "pivot"), F.struct("n", "class")).alias("main")), "region")
 
 
 def _distinct_regions(members: DataFrame) -> DataFrame:
-    """Leave one of the regions that have the same members."""
+    """Merge regions that have the same members; each keeps its foremost place."""
     marks = [F.count("*"), F.sum(F.xxhash64("node").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("node", F.lit(1)))]
     marked = members.groupBy("region").agg(F.struct(*marks).alias("mark"))
-    return members.join(marked.groupBy("mark").agg(F.min("region").alias("region")), "region", "left_semi")
-
-
-def _in_window(some: DataFrame, members: DataFrame, reach: float, also: Column | None = None) -> DataFrame:
-    """Pairs (a, b) of some members of a region with the others, as far as the triangle inequality allows a link."""
-    inside = (F.abs(F.col("x.distance") - F.col("y.distance")) <= reach) & (F.col("x.node") != F.col("y.node"))
-    pairs = some.alias("x").join(members.alias("y"), "region").where(inside if also is None else inside & also)
-    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    merged = marked.groupBy("mark").agg(F.min("region").alias("merged"))
+    known = members.join(marked, "region").join(merged, "mark")
+    return known.groupBy(F.col("merged").alias("region"), "node").agg(F.min("place").alias("place"))
 
 
 def _sift(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
