@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridwx.session import bound_payload_batches
+
 TABLES = ("load_landings", "station_files", "state_areas", "load_requests", "dashboard_selections")
 
 
@@ -18,26 +20,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def spread_files(files: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread one-row-per-file tables over the cluster before per-file parsing.
 
-    A file table stores many payloads per Parquet row group, so its scan can
-    yield far fewer splits than there are cores. When that happens, the rows
-    are hash-partitioned by path into ``min_partitions`` (default: the
-    session's parallelism) so that each task parses a share of the files; a
-    scan that is already wide enough is left as it is (no shuffle).
+    A file table stores many payloads per Parquet row group, and one task reads a
+    whole row group, however many splits the scan has. So the rows are always
+    hash-partitioned by path, into ``min_partitions`` (default: twice the session's
+    parallelism, or its shuffle partitions if they are more).
     """
-    target = min_partitions or files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= target:
-        return files
-    return files.repartition(target, "file_path")
+    spark = files.sparkSession
+    wide = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return files.repartition(min_partitions or wide, "file_path")
 
 
 def load_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(file_path, modified_at, content): one row per landed load payload file."""
+    bound_payload_batches(spark)
     return spread_files(read_table(spark, tables_dir, "load_landings").select("file_path", "modified_at", "content"))
 
 
 def station_files(spark: SparkSession, tables_dir: str, with_content: bool = True) -> DataFrame:
     """(file_path, modified_at, length, content): one row per extracted station file."""
     cols = ["file_path", "modified_at", "length"] + (["content"] if with_content else [])
+    bound_payload_batches(spark)
     files = read_table(spark, tables_dir, "station_files").select(*cols)
     return spread_files(files) if with_content else files
 
