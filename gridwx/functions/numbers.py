@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwx.functions.text import strip_cell
@@ -32,10 +32,14 @@ def _plain(text: Column) -> Column:
     return F.when(wide, strip_cell(text)).otherwise(text)
 
 
+def _is_decimal(text: Column, value: Column) -> Column:
+    """Whether a text, with ``value`` as its double, is a finite plain decimal."""
+    return text.try_cast(_GUARD).isNotNull() | (text.rlike(_NUMBER) & (F.abs(value) < float("inf")))
+
+
 def _decimal(text: Column) -> Column:
     value = text.try_cast("double")
-    finite = text.rlike(_NUMBER) & (F.abs(value) < float("inf"))
-    return F.when(text.try_cast(_GUARD).isNotNull(), value).when(finite, value)
+    return F.when(_is_decimal(text, value), value)
 
 
 def finite_double(col: Column) -> Column:
@@ -70,6 +74,20 @@ def measure(col: Column) -> Column:
     return F.when(value != F.lit(MISSING_NUMBER), value)
 
 
+def with_measures(rows: DataFrame, cells: dict[str, Column]) -> DataFrame:
+    """Adds each named cell as a measure, as :func:`measure` does.
+
+    Texts, their doubles and the tests are columns of their own, one step after the
+    other: as one expression a cell would be cleaned and parsed many times over.
+    """
+    text, value = "_text_{}".format, "_value_{}".format
+    rows = rows.withColumns({text(m): F.replace(_plain(cell), F.lit(","), F.lit(".")) for m, cell in cells.items()})
+    rows = rows.withColumns({value(m): F.col(text(m)).try_cast("double") for m in cells})
+    known = lambda m: (F.col(value(m)) != F.lit(MISSING_NUMBER)) & _is_decimal(F.col(text(m)), F.col(value(m)))
+    rows = rows.withColumns({m: F.when(known(m), F.col(value(m))) for m in cells})
+    return rows.drop(*map(text, cells), *map(value, cells))
+
+
 def coerce_numeric(col: Column) -> Column:
     """A JSON number or numeric string to double; anything else (such as 'n/d') is NULL."""
     return finite_double(col)

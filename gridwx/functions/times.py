@@ -53,8 +53,16 @@ def compose_hour_instant(date_cell: Column, hour_cell: Column) -> Column:
     Built arithmetically from the day number, so it does not depend on the
     session time zone.
     """
-    day = parse_station_date(date_cell)
-    hhmm = F.regexp_extract(hour_cell, r"(\d{4})", 1)
+    return instant_at(parse_station_date(date_cell), hour_digits(hour_cell))
+
+
+def hour_digits(hour_cell: Column) -> Column:
+    """The first run of four digits of an hour cell, or an empty text."""
+    return F.regexp_extract(hour_cell, r"(\d{4})", 1)
+
+
+def instant_at(day: Column, hhmm: Column) -> Column:
+    """UTC instant of a date and an HHmm text; NULL without either or beyond 23:59."""
     hh = F.substring(hhmm, 1, 2).cast("int")
     mm = F.substring(hhmm, 3, 2).cast("int")
     seconds = F.unix_date(day).cast("long") * 86400 + hh * 3600 + mm * 60

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,32 +67,34 @@ class SilverWeatherResult:
 def build_silver_weather(files: DataFrame, state_areas: DataFrame, target: str) -> SilverWeatherResult:
     """Build and write the Silver weather table at ``target``, replacing it.
 
-    Every file's status (processed, or the reason it was ignored) is written as a
-    small table at ``target + '_files'``; the job fails when no file is processed
-    or no row remains, before the Silver table is written. Rows kept before
+    Every file's status (processed, or the reason it was ignored) and its body lines are
+    written as a small table at ``target + '_files'``; the job fails when no file is
+    processed or no row remains, before the Silver table is written. The files are parsed
+    once for that report and once more for the rows, since parsed bodies are many times
+    as large as the files and nothing keeps them in between. Rows kept before
     deduplication are counted while the table is written, and the NULL-key drop
     is their difference from the processed files' body lines.
     """
     spark = files.sparkSession
     require_utc(spark)
-    classified = sf.classified_files(files, state_areas).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = target.rstrip("/") + "_files"
-        classified.select("file_path", "status").write.mode("overwrite").parquet(report)
-        processed = classified.where(F.col("status") == "processed")
-        if processed.limit(1).count() == 0:
-            raise quality.DataQualityError("no station file was processed")
-        rows = quality.drop_null_keys(sf.body_rows(classified, with_station_code_only=True), ROW_KEYS)
-        if rows.limit(1).count() == 0:
-            raise quality.DataQualityError("no weather row remains after the NULL-key drop")
-        body_lines = processed.agg(F.coalesce(F.sum(F.size("body")), F.lit(0)).alias("n")).collect()[0]["n"]
-        observed = Observation("kept_rows")
-        silver = deduplicate(rows.observe(observed, F.count(F.lit(1)).alias("kept")))
-        write_partitioned(silver, target, schemas.SILVER_WEATHER_PARTITIONS)
-        kept = int(observed.get["kept"])
-        after = spark.read.parquet(target).count()
-    finally:
-        classified.unpersist()
+    classified = sf.classified_files(files, state_areas)
+    report = target.rstrip("/") + "_files"
+    processed = F.col("status") == "processed"
+    lines = F.when(processed, F.size("body")).cast("long").alias("body_lines")
+    has_rows = F.when(processed, F.col("codigo_estacao").isNotNull() & sf.has_instant()).alias("has_rows")
+    classified.select("file_path", "status", lines, has_rows).write.mode("overwrite").parquet(report)
+    found = spark.read.parquet(report).where(processed)
+    n_files, n_kept, body_lines = found.agg(F.count("*"), F.count_if("has_rows"), F.sum("body_lines")).first()
+    if n_files == 0:
+        raise quality.DataQualityError("no station file was processed")
+    if n_kept == 0:
+        raise quality.DataQualityError("no weather row remains after the NULL-key drop")
+    rows = quality.drop_null_keys(sf.body_rows(classified, with_station_code_only=True), ROW_KEYS)
+    observed = Observation("kept_rows")
+    silver = deduplicate(rows.observe(observed, F.count(F.lit(1)).alias("kept")))
+    write_partitioned(silver, target, schemas.SILVER_WEATHER_PARTITIONS)
+    kept = int(observed.get["kept"])
+    after = spark.read.parquet(target).count()
     return SilverWeatherResult(target, report, int(body_lines) - kept, kept, after)
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridwx import schemas
-from gridwx.functions.numbers import is_null_cell, measure, parse_decimal_comma
+from gridwx.functions.numbers import is_null_cell, parse_decimal_comma, with_measures
 from gridwx.functions.paths import file_name, segment_value
 from gridwx.functions.text import fold_text, strip_ws
-from gridwx.functions.times import compose_hour_instant, parse_station_date
+from gridwx.functions.times import compose_hour_instant, hour_digits, instant_at, parse_station_date
 from gridwx.operators.joins import broadcast_if_small, lookup_map
 
 # Header rules, tested in order on the folded header text; the first match names
@@ -57,8 +57,6 @@ PREAMBLE_LINES = 8
 HEADER_LINE = 9
 STATION_ATTRIBUTES = ("regiao_inmet", "uf", "estacao_nome", "codigo_estacao", "latitude", "longitude", "altitude_m")
 
-_NEWLINE = r"\r\n|\n|\r"
-
 
 # ------------------------------------------------------------------ file level
 
@@ -134,8 +132,9 @@ def mark_latest(files: DataFrame) -> DataFrame:
 
 def _lines(text: Column) -> Column:
     """Lines of a text; a final line break does not start another line."""
-    trimmed = F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _NEWLINE))
+    breaks = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    trimmed = F.regexp_replace(breaks, r"\n\z", "")
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "\n"))
 
 
 def decode_lines(files: DataFrame) -> DataFrame:
@@ -145,6 +144,11 @@ def decode_lines(files: DataFrame) -> DataFrame:
     return out.withColumn("n_lines", F.size("lines"))
 
 
+def split_line(line: Column) -> Column:
+    """The cells of a body line."""
+    return F.split(line, ";")
+
+
 def _preamble_pairs(lines: Column) -> Column:
     pre = F.slice(lines, 1, PREAMBLE_LINES)
     with_sep = F.filter(pre, lambda l: strip_ws(l).contains(";"))
@@ -189,7 +193,7 @@ def _rule_match(folded: Column) -> Column:
 
 
 def with_header(decoded: DataFrame) -> DataFrame:
-    """Adds ``body`` (non-empty lines after the header, split into cells), ``header_map``
+    """Adds ``body`` (non-empty lines after the header, with their line numbers), ``header_map``
     (the mapped columns with position and header text, left to right) and one 1-based
     ``pos_<column>`` per canonical column (0 when absent).
 
@@ -201,36 +205,32 @@ def with_header(decoded: DataFrame) -> DataFrame:
     (a column referenced inside a lambda would be inlined and rebuilt per element).
     """
     indexed = F.transform(F.col("lines"), lambda l, i: F.struct((i + 1).alias("line_no"), l.alias("line")))
-    body_lines = F.filter(indexed, lambda r: (r["line_no"] > HEADER_LINE) & (r["line"] != ""))
-    body = F.transform(
-        body_lines, lambda r: F.struct(r["line_no"].alias("line_no"), F.split(r["line"], ";").alias("cells"))
-    )
+    body = F.filter(indexed, lambda r: (r["line_no"] > HEADER_LINE) & (r["line"] != ""))
     headers = F.split(F.coalesce(F.get(F.col("lines"), HEADER_LINE - 1), F.lit("")), ";")
-    df = decoded.withColumn("body", body).withColumn("_headers", headers)
-    # Which header positions have a non-NULL cell in some body line (one pass over the body).
-    seen = F.aggregate(
-        F.col("body"),
-        F.array_repeat(F.lit(False), F.size("_headers")),
-        lambda acc, r: F.zip_with(acc, r["cells"], lambda a, c: a | ~is_null_cell(c)),
-    )
-    df = df.withColumn("_seen", seen)
-    entries = F.transform(
-        F.arrays_zip(F.col("_headers").alias("h"), F.col("_seen").alias("s")),
-        lambda z, i: F.struct(
-            (i + 1).alias("position"),
-            z["h"].alias("header_text"),
-            F.coalesce(z["s"], F.lit(False)).alias("has_data"),
-            fold_text(z["h"]).alias("folded"),
-        ),
+    folded = F.transform(
+        headers, lambda h, i: F.struct((i + 1).alias("position"), h.alias("header_text"), fold_text(h).alias("folded"))
     )
     named = F.transform(
-        entries,
+        folded,
         lambda e: F.struct(
             e["position"].alias("position"),
             e["header_text"].alias("header_text"),
-            F.when((strip_ws(e["header_text"]) != "") & e["has_data"], _rule_match(e["folded"])).alias("column_name"),
+            F.when(e["folded"] != "", _rule_match(e["folded"])).alias("column_name"),
         ),
     )
+    df = decoded.withColumn("body", body).withColumn("_named", named)
+    # Which header positions have a non-NULL cell in some body line. Positions that name no
+    # column need no look, and lines are split only until every other position has a cell.
+    seen = F.aggregate(
+        F.col("body"),
+        F.transform("_named", lambda e: e["column_name"].isNull()),
+        lambda acc, r: F.when(
+            F.array_contains(acc, F.lit(False)),
+            F.slice(F.zip_with(acc, split_line(r["line"]), lambda a, c: a | ~is_null_cell(c)), F.lit(1), F.size(acc)),
+        ).otherwise(acc),
+    )
+    df = df.withColumn("_seen", seen)
+    named = F.zip_with("_named", "_seen", lambda e, s: F.when(s, e))
     usable = F.filter(named, lambda e: e["column_name"].isNotNull())
     # Leftmost header per column: walk left to right, keep the first of each name.
     empty = F.create_map().cast("map<string,struct<position:int,header_text:string>>")
@@ -261,7 +261,7 @@ def with_header(decoded: DataFrame) -> DataFrame:
     )
     for column in MAPPED_COLUMNS:
         df = df.withColumn("pos_" + column, F.coalesce(F.col("_first")[column]["position"], F.lit(0)))
-    return df.drop("_headers", "_seen", "_first")
+    return df.drop("_named", "_seen", "_first")
 
 
 def resolved_files(files: DataFrame) -> DataFrame:
@@ -324,6 +324,11 @@ def instant_of(cells: Column) -> Column:
     return compose_hour_instant(_cell(cells, "pos_data_medicao"), _cell(cells, "pos_hora_utc"))
 
 
+def has_instant() -> Column:
+    """Whether some body line of a file has a readable instant; lines are read up to the first such."""
+    return F.exists("body", lambda r: instant_of(split_line(r["line"])).isNotNull())
+
+
 def body_rows(files: DataFrame, with_station_code_only: bool = False) -> DataFrame:
     """One row per body line of the processed files among ``files`` (classified), typed.
 
@@ -343,9 +348,18 @@ def body_rows(files: DataFrame, with_station_code_only: bool = False) -> DataFra
         *["pos_" + c for c in MAPPED_COLUMNS],
         F.inline_outer(F.when(processed, F.col("body"))),
     ).where(F.col("line_no").isNotNull())
-    instant = instant_of(F.col("cells"))
-    day = F.when(instant.isNotNull(), parse_station_date(_cell(F.col("cells"), "pos_data_medicao")))
-    out = exploded.select(
+    exploded = exploded.withColumn("cells", split_line(F.col("line")))
+    dated = exploded.withColumns(
+        {
+            "_day": parse_station_date(_cell(F.col("cells"), "pos_data_medicao")),
+            "_hhmm": hour_digits(_cell(F.col("cells"), "pos_hora_utc")),
+        }
+    )
+    # Exploded, the instant is computed once; a filter on a plain column would compute it apart.
+    timed = dated.withColumn("data_hora_utc", F.explode_outer(F.array(instant_at(F.col("_day"), F.col("_hhmm")))))
+    timed = timed.withColumn("data_referencia", F.when(F.col("data_hora_utc").isNotNull(), F.col("_day")))
+    measured = with_measures(timed, {m: _cell(F.col("cells"), "pos_" + m) for m in schemas.WEATHER_MEASURES})
+    return measured.select(
         "area_carga",
         "regiao_inmet",
         "uf",
@@ -354,15 +368,14 @@ def body_rows(files: DataFrame, with_station_code_only: bool = False) -> DataFra
         "latitude",
         "longitude",
         "altitude_m",
-        instant.alias("data_hora_utc"),
-        day.alias("data_referencia"),
-        F.year(day).cast("string").alias("ano"),
-        F.lpad(F.month(day).cast("string"), 2, "0").alias("mes"),
-        *[measure(_cell(F.col("cells"), "pos_" + m)).alias(m) for m in schemas.WEATHER_MEASURES],
+        "data_hora_utc",
+        "data_referencia",
+        F.year("data_referencia").cast("string").alias("ano"),
+        F.lpad(F.month("data_referencia").cast("string"), 2, "0").alias("mes"),
+        *schemas.WEATHER_MEASURES,
         F.col("file_path").alias("_source_file"),
         F.col("line_no"),
     )
-    return out
 
 
 def file_row_counts(files: DataFrame) -> DataFrame:
@@ -382,7 +395,7 @@ def file_row_counts(files: DataFrame) -> DataFrame:
         "codigo_estacao",
         *["pos_" + c for c in MAPPED_COLUMNS],
         F.inline_outer(F.when(processed, F.coalesce(F.col("body"), F.array()))),
-    )
+    ).withColumn("cells", split_line(F.col("line")))
     line = F.col("line_no").isNotNull()
     no_station = line & F.col("codigo_estacao").isNull()
     no_instant = line & instant_of(F.col("cells")).isNull()

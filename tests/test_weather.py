@@ -10,10 +10,13 @@ import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gridwx import schemas
 from gridwx.operators import rollups
 from gridwx.plans import silver_weather as sw
+from gridwx.session import PAYLOAD_BATCH_ROWS
+from gridwx.sources import raw
 from gridwx.sources import station_files as sf
 
 from table_checks import assert_same_rows, rows_of
@@ -237,3 +240,26 @@ def test_header_mapping_positions(spark, sf001):
     assert rows[("SE-QZ-A00000-MORRO_DOFA-2025.CSV", "data_medicao")] == 1
     assert rows[("SE-QZ-A00000-MORRO_DOFA-2025.CSV", "temperatura_ar_c")] == 7
     assert ("SE-QZ-A00000-MORRO_DOFA-2025.CSV", "radiacao_global_kj_m2") in rows
+
+
+def test_payload_scans_are_bounded_and_spread(spark, scratch_dir):
+    folder = scratch_dir + "/tables"
+    rows = [(f"weather/ano=2025/ingestion_timestamp=x/{i}.CSV", dt.datetime(2025, 1, 1), 1, b"a") for i in range(200)]
+    schema = "file_path string, modified_at timestamp, length long, content binary"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder + "/station_files.parquet")
+    files = raw.station_files(spark, folder)
+    assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) <= PAYLOAD_BATCH_ROWS
+    per_task = [r["count"] for r in files.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 and max(per_task) < 60
+
+
+def test_parsed_files_are_not_kept_in_memory(spark, sf0001, scratch_dir, monkeypatch):
+    def refuse(self, *level):
+        raise AssertionError("parsed station files must not be cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    files, states = raw.station_files(spark, sf0001), raw.state_areas(spark, sf0001)
+    result = sw.build_silver_weather(files, states, scratch_dir + "/silver")
+    report = spark.read.parquet(result.file_report)
+    assert report.count() == files.count()
+    assert result.rows_after == spark.read.parquet(result.path).count() > 0
