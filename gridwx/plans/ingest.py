@@ -119,7 +119,7 @@ def ingest_weather_years(years: DataFrame, transport, url_template: str, target:
     stamp = stamp or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H-%M-%SZ")
     archives = fetch_archives(years, transport, url_template).withColumn("ingestion_timestamp", F.lit(stamp))
     kept = land_archives(archives, target).checkpoint(eager=True)
-    members = expand_archives(kept.select("ano", "ingestion_timestamp", "content"))
+    members = expand_archives(kept.select("ano", "ingestion_timestamp", "archive_path"))
     return members_as_station_files(members)
 
 

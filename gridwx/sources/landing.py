@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from gridwx.functions.paths import segment_value
 from gridwx.functions.times import format_stamp, parse_stamp
+from gridwx.session import bound_payload_batches
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -42,7 +43,8 @@ MEMBER_SCHEMA = T.StructType(
 )
 
 
-def _filesystem(uri: str):
+def filesystem(uri: str):
+    """The file system that a URI or path names, and the path on it."""
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(uri)
@@ -50,7 +52,7 @@ def _filesystem(uri: str):
 
 def write_file(root: str, name: str, data: bytes) -> None:
     """Write one file below ``root``, on the file system that it names, making its folder."""
-    fs, base = _filesystem(root)
+    fs, base = filesystem(root)
     path = base.rstrip("/") + "/" + name
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(path) as out:
@@ -59,7 +61,7 @@ def write_file(root: str, name: str, data: bytes) -> None:
 
 def read_file(root: str, name: str) -> bytes | None:
     """Content of a file below ``root``, or None without such a file."""
-    fs, base = _filesystem(root)
+    fs, base = filesystem(root)
     try:
         with fs.open_input_stream(base.rstrip("/") + "/" + name) as file:
             return file.read()
@@ -110,7 +112,7 @@ def land_payloads(payloads: DataFrame, target: str) -> DataFrame:
     root = target.rstrip("/")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         for pdf in batches:
             for rel, content in zip(pdf["landed_path"], pdf["content"]):
                 path = base.rstrip("/") + "/" + rel
@@ -137,28 +139,74 @@ def archive_rows(archives: DataFrame) -> DataFrame:
     )
 
 
+_MEMBERS = "ano string, ingestion_timestamp string, archive_path string, first int, last int"
+
+
+def _member_rows(ano: str, stamp: str, file, first: int = 0, last: int | None = None) -> Iterator[pd.DataFrame]:
+    """The entries ``first`` to ``last`` of a ZIP file, without directories, in batches of bounded size."""
+    with zipfile.ZipFile(file) as zf:
+        waiting: list[tuple] = []
+        for info in zf.infolist()[first:last]:
+            if info.is_dir():
+                continue
+            data = zf.read(info)
+            waiting.append((ano, stamp, info.filename.rsplit("/", 1)[-1], len(data), data))
+            if sum(row[3] for row in waiting) >= MEMBER_BATCH_BYTES:
+                yield pd.DataFrame(waiting, columns=MEMBER_SCHEMA.names)
+                waiting = []
+        if waiting:
+            yield pd.DataFrame(waiting, columns=MEMBER_SCHEMA.names)
+
+
+def _open_archive(path: str):
+    fs, name = filesystem(path)
+    return fs.open_input_file(name)
+
+
+def _stored_members(archives: DataFrame) -> DataFrame:
+    """Members of archives that are files: one task lists an archive, many read runs of its entries."""
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for ano, stamp, path in zip(pdf["ano"], pdf["ingestion_timestamp"], pdf["archive_path"]):
+                with _open_archive(path) as file, zipfile.ZipFile(file) as zf:
+                    sizes = [info.file_size for info in zf.infolist()]
+                run = pd.Series(sizes, dtype="int64").cumsum() // MEMBER_BATCH_BYTES
+                entries = pd.Series(range(len(sizes)), dtype="int64").groupby(run)
+                spans = pd.DataFrame({"first": entries.min(), "last": entries.max() + 1})
+                spans.insert(0, "archive_path", path)
+                spans.insert(0, "ingestion_timestamp", stamp)
+                spans.insert(0, "ano", ano)
+                yield spans
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.itertuples():
+                with _open_archive(row.archive_path) as file:
+                    yield from _member_rows(row.ano, row.ingestion_timestamp, file, row.first, row.last)
+
+    spans = archives.select("ano", "ingestion_timestamp", "archive_path").mapInPandas(runs, _MEMBERS)
+    tasks = 2 * archives.sparkSession.sparkContext.defaultParallelism
+    return spans.repartition(tasks, "archive_path", "first").mapInPandas(read, MEMBER_SCHEMA)
+
+
 def expand_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per member file of every ZIP archive, at any depth; directory entries left out.
 
-    An archive is not splittable, so each is opened by one task; the members are
-    then repartitioned so that later per-file work spreads over the cluster.
+    Archives are rows with either their ``content`` or the ``archive_path`` of a file, as
+    a whole year can be too large for a row. An archive in a row is opened by one task; the
+    members are then repartitioned so that later per-file work spreads over the cluster. The
+    members of an archive file are read by many tasks.
     """
+    bound_payload_batches(archives.sparkSession)
+    if "archive_path" in archives.columns:
+        members = _stored_members(archives)
+        return members.repartition(partitions, "ano", "ingestion_timestamp", "member_name") if partitions else members
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for ano, stamp, blob in zip(pdf["ano"], pdf["ingestion_timestamp"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-                    waiting: list[tuple] = []
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        data = zf.read(info)
-                        waiting.append((ano, stamp, info.filename.rsplit("/", 1)[-1], len(data), data))
-                        if sum(row[3] for row in waiting) >= MEMBER_BATCH_BYTES:
-                            yield pd.DataFrame(waiting, columns=MEMBER_SCHEMA.names)
-                            waiting = []
-                    if waiting:
-                        yield pd.DataFrame(waiting, columns=MEMBER_SCHEMA.names)
+                yield from _member_rows(ano, stamp, io.BytesIO(blob))
 
     members = archives.select("ano", "ingestion_timestamp", "content").mapInPandas(expand, MEMBER_SCHEMA)
     if partitions:
@@ -185,36 +233,38 @@ KEPT_ARCHIVE_SCHEMA = T.StructType(
         T.StructField("ingestion_timestamp", T.StringType()),
         T.StructField("archive_path", T.StringType()),
         T.StructField("n_bytes", T.LongType()),
-        T.StructField("content", T.BinaryType()),
     ]
 )
 
 
 def land_archives(archives: DataFrame, target: str) -> DataFrame:
-    """Keep each fetched archive (ano, ingestion_timestamp, url, content) as
-    ``ano=<year>/ingestion_timestamp=<stamp>/<name>`` below ``target``; earlier ingestions stay."""
+    """Keep each fetched archive (ano, ingestion_timestamp, url, content, part) as
+    ``ano=<year>/ingestion_timestamp=<stamp>/<name>`` below ``target``; earlier ingestions stay.
+
+    The parts of an archive follow each other in one partition, as they are fetched, and are
+    written one by one. Returns a row per archive with the path of its file.
+    """
     root = target.rstrip("/")
+    bound_payload_batches(archives.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
+        out, kept = None, []
         for pdf in batches:
-            paths = []
-            for ano, stamp, url, content in zip(pdf["ano"], pdf["ingestion_timestamp"], pdf["url"], pdf["content"]):
-                name = url.rstrip("/").rsplit("/", 1)[-1] or f"{ano}.zip"
-                rel = f"ano={ano}/ingestion_timestamp={stamp}/{name}"
-                path = base.rstrip("/") + "/" + rel
-                fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                with fs.open_output_stream(path) as out:
-                    out.write(bytes(content))
-                paths.append(rel)
-            yield pd.DataFrame(
-                {
-                    "ano": pdf["ano"],
-                    "ingestion_timestamp": pdf["ingestion_timestamp"],
-                    "archive_path": paths,
-                    "n_bytes": pdf["n_bytes"],
-                    "content": pdf["content"],
-                }
-            )
-
-    return archives.select("ano", "ingestion_timestamp", "url", "n_bytes", "content").mapInPandas(write, KEPT_ARCHIVE_SCHEMA)
+            for ano, stamp, url, content, part in zip(*[pdf[c] for c in ("ano", "ingestion_timestamp", "url", "content", "part")]):
+                if part == 0:
+                    if out:
+                        out.close()
+                    name = url.rstrip("/").rsplit("/", 1)[-1] or f"{ano}.zip"
+                    rel = f"ano={ano}/ingestion_timestamp={stamp}/{name}"
+                    path = base.rstrip("/") + "/" + rel
+                    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                    out = fs.open_output_stream(path)
+                    kept.append([ano, stamp, f"{root}/{rel}", 0])
+                out.write(content)
+                kept[-1][3] += len(content)
+        if out:
+            out.close()
+        yield pd.DataFrame(kept, columns=KEPT_ARCHIVE_SCHEMA.names)
+
+    return archives.select("ano", "ingestion_timestamp", "url", "content", "part").mapInPandas(write, KEPT_ARCHIVE_SCHEMA)
