@@ -160,12 +160,12 @@ class SilverLoadResult:
 def build_silver_load(landings: DataFrame, target: str) -> SilverLoadResult:
     """Check, deduplicate and write the Silver load table at ``target``, replacing it.
 
-    The typed records are persisted for the run (checks, audit and write read
-    them); a failed check writes nothing. Rerunning on the same input gives the
+    The typed records are persisted on disk for the run (checks, audit and write read
+    them), as scans of payloads need the memory; a failed check writes nothing. Rerunning on the same input gives the
     same table.
     """
     require_utc(landings.sparkSession)
-    records = load_records(landings).persist(StorageLevel.MEMORY_AND_DISK)
+    records = load_records(landings).persist(StorageLevel.DISK_ONLY)
     try:
         checked = validate(landings, records)
         clean = records.drop(*[c for c in records.columns if c.startswith("has_")])

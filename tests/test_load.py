@@ -202,3 +202,10 @@ def test_silver_load_ignores_nested_fields(spark):
         assert [(r["area_carga"], r["carga_global_mwmed"], r["carga_mmgd_mwmed"]) for r in rows] == [
             ("A", 5.0, None), ("A", 6.5, None), ("A", 8.0, None)
         ]
+
+
+def test_records_are_kept_on_disk_while_they_are_checked(spark, scratch_dir, monkeypatch):
+    levels, validate = [], sl.validate
+    monkeypatch.setattr(sl, "validate", lambda files, records: levels.append(records.storageLevel) or validate(files, records))
+    sl.build_silver_load(fixture(spark), scratch_dir + "/silver")
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
