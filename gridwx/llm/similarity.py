@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from gridwx.llm.batches import bound_batches
 from gridwx.llm.words import distinct, mix, shingles, text_slices, words
-from gridwx.session import fresh_dir
+from gridwx.sources.tables import stored
 
 SKETCH_WORDS = 16
 
@@ -75,14 +75,14 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for at, counts in zip(batch.column("slab").to_pylist(), batch.column("counts")):
                 sums[at] = sums.get(at, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield from _slabs(sums)
+        yield from _slabs({at: np.minimum(8 * np.log2(n + 1), 255).astype(np.uint8) for at, n in sums.items()})
 
     schema = "slab int, counts binary"
     merged = docs.select("text").mapInArrow(tally, schema).repartition("slab").mapInArrow(merge, schema)
-    total = np.zeros((1 << RANK_BITS) // slab * slab, np.int64).reshape(-1, slab)
-    for row in merged.toLocalIterator():  # a fixed number of rows of a fixed size
-        total[row["slab"]] = np.frombuffer(row["counts"], np.int64)
-    return np.minimum(8 * np.log2(total.ravel() + 1), 255).astype(np.uint8)
+    ranks = np.zeros(1 << RANK_BITS, np.uint8).reshape(-1, slab)
+    for row in merged.toLocalIterator():  # a fixed number of rows of a fixed size, a byte a place
+        ranks[row["slab"]] = np.frombuffer(row["counts"], np.uint8)
+    return ranks.ravel()
 
 
 def _slabs(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -195,13 +195,6 @@ def _common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a long, b long, na long, nb long, common long")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back: later steps don't repeat its work."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def find_links(docs: DataFrame, described: DataFrame, percent: int = 80) -> DataFrame:
     """Links (a, b) between different shingle sets, by node, that connect every class of linked sets."""
     reach = 1 - percent / 100 + 1e-9

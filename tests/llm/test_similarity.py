@@ -6,6 +6,7 @@ import os
 import random
 import re
 import sys
+import tracemalloc
 
 import pytest
 
@@ -86,6 +87,15 @@ def test_a_common_passage_gathers_no_crowd(spark):
     assert described.selectExpr("explode(regions) as region").groupBy("region").count().where("count > 1").count() == 0
 
 
+def test_ranks_take_little_memory_outside_tasks(spark):
+    docs = table(spark, [(1, "a b c d e f")]).select("doc_id", "text")
+    tracemalloc.start()
+    ranks = shingle_ranks(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(ranks)[-3:] == [0, 8, 8] and peak < 4 * ranks.nbytes
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, x) for x in range(101, 130)] + [(7, 7)]
     rows = components(spark.createDataFrame(links, "a long, b long")).collect()
