@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridwx.sources.tables import stored
+
 EARTH_KM = 6371.0
 REACH_KM = 300.0
 
@@ -68,9 +70,10 @@ def fill_temperature_gaps(silver_weather: DataFrame) -> DataFrame:
     """All 24 hours of every station day, with measured temperatures and estimates for the missing ones.
 
     A station without coordinates gets no estimate and gives none. Estimates rest on
-    measured temperatures only. An hour without stations in reach stays NULL.
+    measured temperatures only. An hour without stations in reach stays NULL. The station
+    days are stored first, as three steps read them and each would derive the readings anew.
     """
-    days = station_days(silver_weather)
+    days = stored(station_days(silver_weather), "station-days")
     hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     measured = F.try_element_at("temperatures", F.col("hour"))
     rows = hours.select("codigo_estacao", "data_referencia", "hour", "area_carga", measured.alias("temperatura_medida_c"))

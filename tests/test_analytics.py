@@ -316,3 +316,18 @@ def test_thresholds_from_monthly_sketches(spark, scratch_dir):
     now = first.where("mes != '02'").union(second.where("mes = '02'"))
     stored = scoring.stored_thresholds(spark, scratch_dir + "/sketches")
     assert_same_rows(rows_of(stored), rows_of(scoring.exact_thresholds(now)), rel=0)
+
+
+def test_gaps_are_filled_from_readings_derived_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"S{i}", "S", -20.0 - i, -50.0, dt.datetime.combine(day(0), dt.time(hour)), day(0), 20.0) for i in range(3) for hour in range(10 + i)]
+    schema = ("codigo_estacao string, area_carga string, latitude double, longitude double, data_hora_utc timestamp,"
+              " data_referencia date, temperatura_ar_c double")
+    assert nearby.fill_temperature_gaps(spark.createDataFrame(rows, schema).mapInArrow(count, schema)).count() == 72
+    assert read.value == len(rows)
