@@ -137,7 +137,8 @@ def _cut(docs: DataFrame) -> DataFrame:
                 removed[part.first + row] = np.logical_or.reduceat(covered, own[:-1]).sum()
         return pd.DataFrame({"text": out, "n_lines": total, "n_removed": removed})
 
-    done = docs.withColumn("_cut", cut(F.col("text").cast("string"), "_repeated"))
+    # a later filter on the new text would be pushed below a deterministic function and call it a second time
+    done = docs.withColumn("_cut", cut.asNondeterministic()(F.col("text").cast("string"), "_repeated"))
     kept = [F.col("_cut.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "_repeated"]
     return done.select(*kept, "_cut.n_lines", "_cut.n_removed")
 

@@ -80,3 +80,10 @@ def test_long_passages_with_any_lines(spark):
         own = range(30, 81) if i == 3 else range(120)
         assert len(kept) <= 50 and all(k < own[0] + 25 or k > own[-1] - 25 for k in kept)
         assert left[i].split()[:40] == text.split()[:40] and left[i].split()[-40:] == text.split()[-40:]
+
+
+def test_a_filter_on_the_new_text_does_not_cut_twice(spark):
+    text = "a b c d e f g h. i j k l m n o. p q r s t u v."  # made-up letters
+    left = remove_repeated_lines(table(spark, [(1, text), (2, text), (3, None)])).where("n_removed = 0 or text != ''")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, text), (3, None)]
