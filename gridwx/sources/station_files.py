@@ -20,6 +20,7 @@ from gridwx.functions.paths import file_name, segment_value
 from gridwx.functions.text import fold_text, strip_ws
 from gridwx.functions.times import compose_hour_instant, hour_digits, instant_at, parse_station_date
 from gridwx.operators.joins import broadcast_if_small, lookup_map
+from gridwx.session import compile_wide_rows
 
 # Header rules, tested in order on the folded header text; the first match names
 # the column. (column, test, texts): "equals" the text, "contains" every text,
@@ -338,6 +339,7 @@ def body_rows(files: DataFrame, with_station_code_only: bool = False) -> DataFra
     instead of filtering rows: a row filter on a file attribute would be pushed
     below the per-file parsing and evaluate it a second time.
     """
+    compile_wide_rows(files.sparkSession)
     processed = F.col("status") == "processed"
     if with_station_code_only:
         processed = processed & F.col("codigo_estacao").isNotNull()

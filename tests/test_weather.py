@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridwx import schemas
 from gridwx.operators import rollups
 from gridwx.plans import silver_weather as sw
-from gridwx.session import PAYLOAD_BATCH_ROWS
+from gridwx.session import JVM_METHOD_BYTES, PAYLOAD_BATCH_ROWS
 from gridwx.sources import raw
 from gridwx.sources import station_files as sf
 
@@ -263,3 +263,10 @@ def test_parsed_files_are_not_kept_in_memory(spark, sf0001, scratch_dir, monkeyp
     report = spark.read.parquet(result.file_report)
     assert report.count() == files.count()
     assert result.rows_after == spark.read.parquet(result.path).count() > 0
+
+
+def test_parsed_rows_run_as_compiled_code(spark, sf0001):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(setting)
+    sw.silver_weather_frame(raw.station_files(spark, sf0001), raw.state_areas(spark, sf0001))
+    assert int(spark.conf.get(setting)) <= JVM_METHOD_BYTES
