@@ -237,7 +237,7 @@ def merge_station_batch(
     touched = arrived.where((F.col("batch") == batch_id) | _of_snapshots(F.col("_source_file"), replaced))
     months = checkpointed(touched.select(*MONTH).distinct())
     rows = in_partitions(arrived, months, MONTH).where(_of_snapshots(F.col("_source_file"), newest))
-    winners = checkpointed(deduplicate(rows))
+    winners = deduplicate(rows)  # reads arrivals only, so it can be written over Silver as it is derived
     existing = read_existing(spark, silver_path, schemas.SILVER_WEATHER)
     if existing is None:
         write_partitioned(winners, silver_path, schemas.SILVER_WEATHER_PARTITIONS)

@@ -103,3 +103,18 @@ def test_station_stream_under_replaced_snapshots_and_stops(spark, scratch_dir, m
         want = rows_of(silver_weather_frame(arrived, states))
         assert want
         assert_same_rows(rows_of(read_silver_weather(spark, silver)), want)
+
+
+def test_merged_readings_are_written_to_silver_alone(spark, scratch_dir, monkeypatch):
+    kept, checkpointed = [], landings.checkpointed
+    monkeypatch.setattr(landings, "checkpointed", lambda df: kept.append(df.columns) or checkpointed(df))
+    states = spark.createDataFrame([("QZ", "A")], "state_code string, area_code string")
+    for number, day in enumerate(("2025/01/01", "2025/01/02")):
+        files = [station_file("2025", "2025-06-01T00-00-00Z", str(number), (day, "0000 UTC", "10,5"))]
+        batch = spark.createDataFrame(files, "file_path string, content binary").selectExpr(
+            "file_path", "current_timestamp() modified_at", "cast(length(content) as long) length", "content"
+        )
+        landings.merge_station_batch(spark, scratch_dir + "/silver", scratch_dir + "/arrivals", batch, states, number)
+    assert read_silver_weather(spark, scratch_dir + "/silver").count() == 2
+    # only the list of months is kept on the way, not a second copy of the readings
+    assert kept == [["ano", "mes"]] * 2
